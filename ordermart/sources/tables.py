@@ -180,11 +180,13 @@ class Warehouse:
         if not self.has(name):
             current = self.read(name)
             if start > end:
-                counted = counted.where(F.lit(False))
+                self._writer(current, name).mode("overwrite").parquet(self.path(name))
+                self._present.add(name)
+                return 0
             kept = current.where(~in_range | F.col("order_date").isNull())
             self._writer(kept.unionByName(counted), name).mode("overwrite").parquet(self.path(name))
             self._present.add(name)
-            return int(obs.get["rows"] or 0)
+            return int(obs.get["rows"])
         if start > end:
             return 0
         months = month_starts(start, end)
