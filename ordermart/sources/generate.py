@@ -120,8 +120,11 @@ def inject_defects(clean: DataFrame, seed: int = 42) -> DataFrame:
     Rows are numbered i = 0, 1, ... in the order of all ten columns (a fixed order; equal rows
     are interchangeable), with the distributed numbering of `number_rows`.
     """
-    order = [F.col(c).asc_nulls_first() for c in schemas.CLEAN_COLUMNS]
-    numbered = number_rows(clean.select(*schemas.CLEAN_COLUMNS), order, "i").withColumn("i", F.col("i") - 1)
+    # Equal rows are interchangeable; the scan position separates them, so a row repeated
+    # many times still spreads over several range partitions.
+    tagged = clean.select(*schemas.CLEAN_COLUMNS, F.monotonically_increasing_id().alias("_pos"))
+    order = [F.col(c).asc_nulls_first() for c in schemas.CLEAN_COLUMNS] + [F.col("_pos")]
+    numbered = number_rows(tagged, order, "i").withColumn("i", F.col("i") - 1).drop("_pos")
     return damage(as_text(numbered), seed)
 
 

@@ -128,8 +128,15 @@ class Warehouse:
     # ---------------------------------------------------------------- writes
 
     def _writer(self, df: DataFrame, name: str):
+        """Writer of a table; monthly tables are rebalanced on the month before writing.
+
+        The ``rebalance`` hint lets adaptive execution split a large month over several tasks
+        and merge small ones, so each month gets a few right-sized files instead of one file
+        per writing task.
+        """
         if name in MONTHLY_TABLES:
-            return df.withColumn(MONTH, F.trunc("order_date", "month")).write.partitionBy(MONTH)
+            monthly = df.withColumn(MONTH, F.trunc("order_date", "month")).hint("rebalance", MONTH)
+            return monthly.write.partitionBy(MONTH)
         return df.write
 
     def overwrite(self, name: str, df: DataFrame) -> int:
@@ -193,7 +200,7 @@ class Warehouse:
         touched = self.read(name, months=months)
         kept = touched.where(~in_range)
         written = Observation(f"months_{name}_{uuid.uuid4().hex[:6]}")
-        out = kept.unionByName(counted).withColumn(MONTH, F.trunc("order_date", "month"))
+        out = kept.unionByName(counted).withColumn(MONTH, F.trunc("order_date", "month")).hint("rebalance", MONTH)
         out = out.observe(written, F.collect_set(MONTH).alias("months"))
         (
             out.write.partitionBy(MONTH)
