@@ -30,9 +30,16 @@ def valid_orders(raw: DataFrame, blank_is_missing: bool = True) -> DataFrame:
 
 
 def valid_orders_with(raw: DataFrame, *extra: str, blank_is_missing: bool = True) -> DataFrame:
-    """`valid_orders` plus raw columns named in `extra` (e.g. ``loaded_at``), kept as read."""
+    """`valid_orders` plus raw columns named in `extra`, kept as read.
+
+    A raw text column whose name the typed output already uses comes out as ``raw_<name>``
+    (``total_amount`` -> ``raw_total_amount``); others (``loaded_at``) keep their name.
+    """
     p = parsed_raw(raw, blank_is_missing).where(F.col("reason").isNull())
-    return p.select(*rules.typed_columns(), *[F.col(c).alias(f"raw_{c}") if c in schemas.RAW_TEXT_COLUMNS else F.col(c) for c in extra])
+    kept = []
+    for c in extra:
+        kept.append(F.col(c).alias(f"raw_{c}") if c in schemas.RAW_TEXT_COLUMNS else F.col(c))
+    return p.select(*rules.typed_columns(), *kept)
 
 
 def rejected_orders(raw: DataFrame) -> DataFrame:

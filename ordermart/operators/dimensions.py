@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart import schemas
 from ordermart.functions.rules import not_blank
 from ordermart.operators.keys import number_rows, number_within
 
@@ -135,14 +134,3 @@ def dictionary_violations(members: DataFrame) -> DataFrame:
     )
     return nulls.unionByName(ids).unionByName(names)
 
-
-__all__ = [
-    "ALL_DIMS",
-    "member_values",
-    "candidate_counts",
-    "extend_dictionaries",
-    "dictionaries_after",
-    "bridge_rows",
-    "dictionary_violations",
-    "schemas",
-]

@@ -107,8 +107,7 @@ def _finished_months(wh: Warehouse, job: str) -> set[dt.date]:
 
 def _record_month(wh: Warehouse, job: str, month: dt.date) -> None:
     row = wh.spark.createDataFrame([(month, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "month date, finished_at timestamp_ntz")
-    row.write.mode("append").parquet(wh.path(f"_progress_{job}"))
-    wh._present.add(f"_progress_{job}")
+    wh.append_rows(f"_progress_{job}", row)
 
 
 def stage_month_rows(wh: Warehouse, months: list[dt.date], job: str) -> str:
@@ -125,8 +124,7 @@ def stage_month_rows(wh: Warehouse, months: list[dt.date], job: str) -> str:
         monthly = valid.withColumn("_month", F.trunc("order_date", "month")).where(F.col("_month").isin(months))
         new = monthly.withColumn("_key", F.struct("_month", "order_id"))
         firsts = cleanse.keep_first(new, "_key").drop("_key")
-        firsts.write.partitionBy("_month").mode("overwrite").parquet(wh.path(name))
-        wh._present.add(name)
+        wh.write_partitioned(name, firsts, "_month")
     return name
 
 

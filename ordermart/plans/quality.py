@@ -160,8 +160,7 @@ def backfill_quality(
         ]
         next_id += len(batch)
         rows = spark.createDataFrame(batch, BACKFILL_SCHEMA)
-        rows.write.mode("append").parquet(wh.path(progress))
-        wh._present.add(progress)
+        wh.append_rows(progress, rows)
         wh.append("dq_log", rows.select("check_id", "check_type", F.lit(table_name).alias("table_name"), "execution_date", "status", "error_message"))
         if on_month_done is not None:
             on_month_done(m)

@@ -127,6 +127,16 @@ class Warehouse:
 
     # ---------------------------------------------------------------- writes
 
+    def append_rows(self, name: str, df: DataFrame) -> None:
+        """Append to a job's own bookkeeping table (progress records, staged rows)."""
+        df.write.mode("append").parquet(self.path(name))
+        self._present.add(name)
+
+    def write_partitioned(self, name: str, df: DataFrame, column: str) -> None:
+        """Write a job's own staging table partitioned by `column`."""
+        df.write.partitionBy(column).mode("overwrite").parquet(self.path(name))
+        self._present.add(name)
+
     def _writer(self, df: DataFrame, name: str):
         """Writer of a table; monthly tables are rebalanced on the month before writing.
 
