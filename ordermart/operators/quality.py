@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart import schemas
@@ -203,3 +203,24 @@ def failure_rate_by_month(log: DataFrame) -> DataFrame:
         F.col("runs").cast("long"), F.col("passed").cast("long"), F.col("failed").cast("long"), F.col("errors").cast("long"),
         ((F.col("failed") + F.col("errors")) / F.col("runs")).cast("double").alias("fail_share"),
     )
+
+
+def trend_by_table(log: DataFrame) -> DataFrame:
+    """Per checked table and month of execution: the failed-or-error share and its change.
+
+    The log is first reduced to one row per (table, month), so the month-over-month window
+    runs over a table's months, never over its log rows.  ``prev_fail_share`` is the share of
+    the table's previous logged month (NULL for its first); ``fail_share_change`` is the
+    difference.  A NULL table name is its own group.
+    """
+    g = log.groupBy("table_name", F.trunc(F.col("execution_date").cast("date"), "month").alias("run_month")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status").isin("failed", "error")).alias("failed_or_error"),
+    )
+    share = (F.col("failed_or_error") / F.col("runs")).cast("double")
+    prev = F.lag("fail_share").over(Window.partitionBy("table_name").orderBy("run_month"))
+    return (
+        g.select("table_name", "run_month", F.col("runs").cast("long"), F.col("failed_or_error").cast("long"), share.alias("fail_share"))
+        .withColumn("prev_fail_share", prev)
+        .withColumn("fail_share_change", F.col("fail_share") - F.col("prev_fail_share"))
+    )

@@ -277,6 +277,15 @@ DQ_FAILURE_RATE_BY_MONTH_SQL = """SELECT date_trunc('month', execution_date)::DA
   ((count(*) FILTER (WHERE status IN ('failed', 'error'))) / count(*))::DOUBLE AS fail_share
 FROM dq_log GROUP BY 1, 2"""
 
+DQ_CHECK_TREND_BY_TABLE_SQL = """WITH g AS (
+  SELECT table_name, date_trunc('month', execution_date)::DATE AS run_month, count(*)::BIGINT AS runs,
+    count(*) FILTER (WHERE status IN ('failed', 'error'))::BIGINT AS failed_or_error
+  FROM dq_log GROUP BY 1, 2), s AS (
+  SELECT *, (failed_or_error / runs)::DOUBLE AS fail_share FROM g)
+SELECT *, lag(fail_share) OVER (PARTITION BY table_name ORDER BY run_month) AS prev_fail_share,
+  fail_share - lag(fail_share) OVER (PARTITION BY table_name ORDER BY run_month) AS fail_share_change
+FROM s"""
+
 CHECK_MAX_LENGTH_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, {lim}::INTEGER AS limit_chars, "
     f"count(*) FILTER (WHERE length({c}) > {lim})::BIGINT AS over_limit, coalesce(max(length({c})), 0)::INTEGER AS max_length FROM {t}"
@@ -429,6 +438,7 @@ ORACLE_SQL = {
     "dq_invalid_status_breakdown": DQ_INVALID_STATUS_BREAKDOWN_SQL,
     "dq_latest_status": DQ_LATEST_STATUS_SQL,
     "dq_failure_rate_by_month": DQ_FAILURE_RATE_BY_MONTH_SQL,
+    "dq_check_trend_by_table": DQ_CHECK_TREND_BY_TABLE_SQL,
     "check_max_length": CHECK_MAX_LENGTH_SQL,
     "raw_total_mismatches": RAW_TOTAL_MISMATCHES_SQL,
     "raw_duplicate_order_ids": RAW_DUPLICATE_ORDER_IDS_SQL,

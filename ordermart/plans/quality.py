@@ -192,3 +192,8 @@ def dq_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_failure_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check outcomes per month of execution and check type."""
     return quality.failure_rate_by_month(read_source(spark, source_dir, "dq_log"))
+
+
+def dq_check_trend_by_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of failed checks per checked table and month, with the change from the month before."""
+    return quality.trend_by_table(read_source(spark, source_dir, "dq_log"))
