@@ -56,8 +56,19 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "rn", part
     return numbered.withColumn(name, F.col("_offset") + position + 1).drop("_part", "_mid", "_offset")
 
 
+# Most groups whose first numbers are shipped to every task rather than joined by a shuffle.
+BROADCAST_MAX_GROUPS = 100_000
+
+
 def number_within(df: DataFrame, group: str, order: list[Column | str], name: str = "rn") -> DataFrame:
-    """Number rows 1, 2, ... within each `group`, following ascending `order`."""
+    """Number rows 1, 2, ... within each `group`, following ascending `order`.
+
+    Rows are numbered once over (group, order); a group's numbers are then shifted by its
+    first number.  The (group, first) table has one row per group and is broadcast after its
+    size is counted, so a few large groups never meet in a few shuffle tasks.
+    """
     numbered = number_rows(df, [F.col(group)] + [F.col(c) if isinstance(c, str) else c for c in order], "_g_rn")
     first = numbered.groupBy(group).agg(F.min("_g_rn").alias("_g_first"))
+    if first.count() <= BROADCAST_MAX_GROUPS:
+        first = F.broadcast(first)
     return numbered.join(first, group).withColumn(name, F.col("_g_rn") - F.col("_g_first") + 1).drop("_g_rn", "_g_first")
