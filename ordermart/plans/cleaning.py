@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,11 +32,19 @@ def over_long(limit: int = schemas.RAW_TEXT_LIMIT):
 def stage_batch(batch: DataFrame, wh: Warehouse) -> int:
     """Replace the staged raw table with `batch`; rows with an over-long value are quarantined.
 
-    Values are kept exactly as read.  Returns the number of staged rows.
+    Values are kept exactly as read.  Returns the number of staged rows.  Over-long rows are
+    counted while the staged table is written, so the batch is read a second time only when
+    there is something to quarantine.
     """
     flagged = batch.select(*schemas.RAW_ORDERS.fieldNames()).withColumn("_long", over_long())
-    wh.overwrite("raw_orders_quarantine", flagged.where("_long").drop("_long"))
-    return wh.overwrite("raw_orders", flagged.where(~F.col("_long")).drop("_long"))
+    long_rows = Observation(f"long_rows_{uuid.uuid4().hex[:6]}")
+    kept = flagged.observe(long_rows, F.count_if(F.col("_long")).alias("n")).where(~F.col("_long")).drop("_long")
+    rows = wh.overwrite("raw_orders", kept)
+    if long_rows.get["n"]:
+        wh.overwrite("raw_orders_quarantine", flagged.where("_long").drop("_long"))
+    else:
+        wh.overwrite("raw_orders_quarantine", wh.spark.createDataFrame([], kept.schema))
+    return rows
 
 
 def stage_raw_orders(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:

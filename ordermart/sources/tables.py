@@ -117,7 +117,10 @@ class Warehouse:
             if schema is not None:
                 reader = reader.schema(schema)
             return reader.parquet(self.path(name))
-        if self.source_dir is None:
+        if self.source_dir is None or (
+            schema is not None and not path_exists(self.spark, f"{self.source_dir.rstrip('/')}/{name}.parquet")
+        ):
+            # a table neither written here nor given in the source starts empty
             df = self.spark.createDataFrame([], schema)
         else:
             df = read_source(self.spark, self.source_dir, name)

@@ -169,3 +169,33 @@ def test_stale_months_follow_late_arrivals(spark, source):
     months = cleaning.stale_months(read_source(spark, source, "raw_orders"), "2024-07-01 00:00:00")
     assert months == [D(2024, 5, 1)]
     assert LOADED_AT < dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def test_staging_quarantines_over_long_rows_and_restages_cleanly(spark, folder):
+    wh = Warehouse(spark, f"{folder}/wh", f"{folder}/none")
+    batch = raw_frame(spark, [raw_row(1), raw_row(2, product_name="ж" * 101), raw_row(3)])
+    assert cleaning.stage_batch(batch, wh) == 2
+    assert sorted(r["ingest_seq"] for r in wh.read("raw_orders").collect()) == [1, 3]
+    assert [r["ingest_seq"] for r in wh.read("raw_orders_quarantine").collect()] == [2]
+    assert cleaning.stage_batch(raw_frame(spark, [raw_row(4)]), wh) == 1
+    assert [r["ingest_seq"] for r in wh.read("raw_orders").collect()] == [4]
+    assert wh.read("raw_orders_quarantine").count() == 0
+
+
+def test_refresh_starts_from_a_raw_batch_alone(spark, folder):
+    from ordermart.plans import refresh
+
+    raw = raw_frame(
+        spark,
+        [raw_row(1), raw_row(2, product_name="лампа"), raw_row(3, order_id="ORD000001", price="1.00"), raw_row(4, price="-1")],
+    )
+    raw.coalesce(1).write.parquet(f"{folder}/src/raw_orders.parquet")
+    appended = refresh.refresh_order_mart(spark, f"{folder}/src", warehouse=f"{folder}/wh")
+    rows = {r["order_id"]: r for r in appended.collect()}
+    assert sorted(rows) == [1, 2]
+    assert str(rows[1]["price"]) == "10.50"
+    assert all(r[c] is not None for r in rows.values() for c in schemas.ID_COLUMNS)
+    assert rows[1]["product_name_id"] != rows[2]["product_name_id"]
+    wh = Warehouse(spark, f"{folder}/wh", f"{folder}/src")
+    assert wh.read("dq_log").count() == 5
+    assert wh.read("bridge_name_category").count() == 2
