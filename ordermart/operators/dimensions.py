@@ -17,6 +17,8 @@ from ordermart.functions.rules import not_blank
 from ordermart.operators.keys import number_rows, number_within
 
 TEXT_DIMS = ["product_category", "status", "region", "product_name"]
+# Largest category dictionary (rows) broadcast into the bridge build.
+BROADCAST_MAX_CATEGORIES = 1_000_000
 ALL_DIMS = TEXT_DIMS + ["quantity"]
 
 
@@ -92,6 +94,9 @@ def bridge_rows(clean: DataFrame, members: DataFrame, existing: DataFrame | None
     pairs = name_category_pairs(clean)
     names = lookup(members, "product_name", "product_name", "product_name_id")
     cats = lookup(members, "product_category", "product_category", "product_category_id")
+    # few categories carry many pairs each: ship the counted category lookup to every task
+    if cats.count() <= BROADCAST_MAX_CATEGORIES:
+        cats = F.broadcast(cats)
     linked = pairs.join(names, "product_name").join(cats, "product_category")
     top = 0
     if existing is not None:
