@@ -14,7 +14,9 @@ Blocks cost at most one underfilled sequence each.
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -33,29 +35,54 @@ EPOCHS = 2
 GENERATIONS = 10
 POPULATION = 4
 # Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 900_000
+PUNCTUATION = string.punctuation.encode()
 _PIECE = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds(dict):
-    """Token ids, as little-endian 32-bit numbers, of texts without white space."""
+    """Token ids, as little-endian 32-bit numbers, of texts without white space.
+
+    A word's closing punctuation is looked up apart from the rest, and what is left of most words is
+    small Latin letters alone: these go straight to the tokenizer's model, whose other steps would
+    leave them as they are.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        # The model's alphabet: printable bytes stand for themselves, others for characters from 256 on.
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [byte for byte in range(256) if byte not in shown]
+        self.alphabet = {byte: 256 + i for i, byte in enumerate(hidden)}
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        lower = word.lower()
+        core = lower.rstrip(PUNCTUATION)
+        letters = core.decode()
+        if b"<|" in word or not letters.lower()[-1:].isalpha():
+            found = self.ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        elif lower != word or core != lower:
+            found = self[core] + (self[lower[len(core) :]] if core != lower else b"")
+        elif letters.isalpha() and letters.islower() and max(letters) < "\u0180":
+            found = self.ids([token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.alphabet))])
+        else:
+            found = self.ids(self.tokenizer.encode(letters, add_special_tokens=False).ids)
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found
         return found
 
+    @staticmethod
+    def ids(found: list[int]) -> bytes:
+        return array("I", found).tobytes()
+
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
     """Each document's ids and `end_id`, cut every `length` ids, with a checksum of each piece.
 
-    The tokenizer must drop white space and never join tokens across it: then the ids of a text are
-    those of its words, and each worker asks the tokenizer for a word only once.
+    The tokenizer must lower the case, drop white space and part letters from punctuation: then the
+    ids of a text are those of its words, and each worker asks for a word only once.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
