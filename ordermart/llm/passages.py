@@ -6,7 +6,7 @@ one.  Three passes over the texts do this without shuffling a row for each windo
 
 1. Each batch of texts counts its windows in a count-min sketch.  The sketches are merged into
    one, which can only overestimate a window's count.
-2. Windows whose estimate is two or more, and no others, are grouped exactly by a 128-bit hash.
+2. Windows whose estimate is two or more, and no others, are grouped exactly by a 96-bit hash.
    Each part of a batch sends one claim for a window, its first, so a window that a third of all
    documents share is a few rows and not a hot key.
 3. The later copies meet their documents, whose remaining words are put together again.
@@ -30,10 +30,10 @@ from ordermart.llm.text import U64, find_words, hash_windows, hash_words, slices
 
 SEEDS = (0x243F6A8885A308D3, 0x13198A2E03707344)
 SHARD_CELLS = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Rows without an id come after all others.
 NO_ID = (1 << 63) - 1
-CLAIM = np.dtype([("low", "<u8"), ("high", "<u8"), ("doc", "<i8"), ("text", "<u4"), ("start", "<u4")])
+CLAIM = np.dtype([("low", "<u8"), ("high", "<u4"), ("doc", "<i8"), ("text", "<u4"), ("start", "<u4")])
 LATER = np.dtype([("doc", "<i8"), ("text", "<u4"), ("start", "<u4")])
 
 
@@ -85,9 +85,9 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> dict[int, bytes]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [windows(part, size)[:2] for part in slices(batch, "text", SLICE_BYTES)]
+            found = [[(hashes >> U64(64 - bits)).astype(np.uint32) for hashes in windows(part, size)[:2]] for part in slices(batch, "text", SLICE_BYTES)]
             for row in range(2):
-                cells = np.sort(np.concatenate([hashes[row] >> U64(64 - bits) for hashes in found] or [np.empty(0, U64)]).astype(np.uint32)).astype(np.int64)
+                cells = np.sort(np.concatenate([np.empty(0, np.uint32), *(hashes.pop(0) for hashes in found)])).astype(np.int64)
                 third = np.zeros(cells.size, bool)
                 third[2:] = cells[2:] == cells[:-2]
                 cells = cells[~third]
@@ -143,13 +143,13 @@ def later_copies(docs: DataFrame, size: int, bits: int, sketch, buckets: int, pa
                 low, high, rows, start = windows(part, size)
                 kept = np.flatnonzero(estimated(low, 0) & estimated(high, 1))
                 found = np.empty(kept.size, CLAIM)
-                found["low"], found["high"], found["start"] = low[kept], high[kept], start[kept]
+                found["low"], found["high"], found["start"] = low[kept], high[kept] & U64(0xFFFFFFFF), start[kept]
                 found["doc"] = part.column("key").to_numpy(zero_copy_only=False)[rows[kept]]
                 found["text"] = part.column("crc").to_numpy(zero_copy_only=False)[rows[kept]]
                 found = found[in_order(found)]
                 first = is_first(found)
                 later, found = found[~first], found[first]
-                bucket = (found["high"] % U64(buckets)).astype(np.int64)
+                bucket = (found["low"] % U64(buckets)).astype(np.int64)
                 order = np.lexsort((found["start"], found["doc"], bucket))
                 found, edges = found[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
                 spread = np.linspace(0, later.size, buckets + 1).astype(int)
