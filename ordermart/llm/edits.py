@@ -25,7 +25,7 @@ from ordermart.llm.text import slices, text_buffer
 from ordermart.operators.keys import ensure_checkpoint_dir
 
 BITS = 256
-BANDS = 16
+BANDS = 10
 BAND_BITS = 20
 SLICE_BYTES = 16 << 20
 # Characters fall into 63 classes; class 63 ends a text, and no walk moves on from it.
