@@ -82,6 +82,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 def hash_windows(words: np.ndarray, size: int, seed: int) -> np.ndarray:
     """A 64-bit hash of every run of `size` consecutive word hashes (len - size + 1)."""
+    if words.size < size:
+        return np.zeros(0, U64)
     result, done, power, width = None, 0, words ^ U64(seed), 1
     while True:
         if size & width:
@@ -93,6 +95,6 @@ def hash_windows(words: np.ndarray, size: int, seed: int) -> np.ndarray:
             done += width
         width *= 2
         if width > size:
-            return result[: max(0, words.size - size + 1)]
+            return result[: words.size - size + 1]
         half = width // 2
         power = _mix(power[: max(0, power.size - half)] * U64(0xE7037ED1A0B428DB) + power[half:])
