@@ -128,13 +128,13 @@ def dictionary_violations(members: DataFrame) -> DataFrame:
     nulls = members.where(first_null.isNotNull()).select(
         "dim", F.lit("null").alias("rule"), first_null.alias("value"), F.lit(1).cast("long").alias("row_count")
     )
-    complete = members.where(F.col("dim").isNotNull() & F.col("id").isNotNull() & F.col("name").isNotNull())
+    in_dim = members.where(F.col("dim").isNotNull())
     ids = (
-        complete.groupBy("dim", "id").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+        in_dim.where(F.col("id").isNotNull()).groupBy("dim", "id").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
         .select("dim", F.lit("id").alias("rule"), F.col("id").cast("string").alias("value"), "row_count")
     )
     names = (
-        complete.groupBy("dim", "name").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+        in_dim.where(F.col("name").isNotNull()).groupBy("dim", "name").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
         .select("dim", F.lit("name").alias("rule"), F.col("name").alias("value"), "row_count")
     )
     return nulls.unionByName(ids).unionByName(names)

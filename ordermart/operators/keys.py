@@ -28,7 +28,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         return
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        from ordermart.sources.tables import default_warehouse_root
+        from ordermart.sources.tables import WAREHOUSE_CONF, default_warehouse_root
+
+        if not sc.master.startswith("local") and not spark.conf.get(WAREHOUSE_CONF, None):
+            raise ValueError(f"set spark.checkpoint.dir or {WAREHOUSE_CONF} to a folder that all executors share")
 
         configured = default_warehouse_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -113,8 +113,7 @@ def single_check(rows: DataFrame, check: Check, start, end) -> DataFrame:
 
 
 def _error_text(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0] if text else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
 
 
 def run_checks(rows: DataFrame, start, end, checks: list[Check] = CHECKS) -> list[dict]:

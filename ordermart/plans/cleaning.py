@@ -169,7 +169,9 @@ def backfill_clean_orders_monthly(
     """Rebuild the clean table month by month over a span (resumable); returns the final table."""
     wh = Warehouse.resolve(spark, source_dir, warehouse, "backfill_clean_orders_monthly")
     first, last = parse_month(first_month), parse_month(last_month)
-    reload_months(wh, month_starts(first, month_end(last)), "backfill", on_month_done)
+    run = wh.open_run("backfill", first, last)
+    reload_months(wh, month_starts(first, month_end(last)), run, on_month_done)
+    wh.close_run(run)
     return wh.read("order_history")
 
 
@@ -184,11 +186,13 @@ def reload_stale_periods(
 ) -> DataFrame:
     """Reload every month that received valid rows after the last load (resumable)."""
     wh = Warehouse.resolve(spark, source_dir, warehouse, "reload_stale_periods")
-    plan_name = "_plan_reload_stale"
+    run = wh.open_run("reload_stale", str(last_load_ts))
+    plan_name = f"_plan_{run}"
     if wh.has(plan_name):
         months = [r["month"] for r in wh.read(plan_name, None).collect()]
     else:
         months = stale_months(wh.read("raw_orders"), last_load_ts)
         spark.createDataFrame([(m,) for m in months], "month date").write.mode("overwrite").parquet(wh.path(plan_name))
-    reload_months(wh, months, "reload_stale", on_month_done)
+    reload_months(wh, months, run, on_month_done)
+    wh.close_run(run)
     return wh.read("order_history")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators import mart, quality
-from ordermart.sources.tables import Warehouse, read_source
+from ordermart.sources.tables import Warehouse, read_source, source_path
 
 
 def period_mart_rows(wh: Warehouse, start, end) -> DataFrame:
@@ -58,12 +58,12 @@ def register_mart_view(spark: SparkSession, mart_path: str, view_name: str = "v_
 
 def mart_path(wh: Warehouse) -> str:
     """Where the warehouse's current mart lives (its own copy, else the source copy)."""
-    return wh.path("mart_orders") if wh.has("mart_orders") else f"{wh.source_dir.rstrip('/')}/mart_orders.parquet"
+    return wh.path("mart_orders") if wh.has("mart_orders") else source_path(wh.spark, wh.source_dir, "mart_orders")
 
 
-def mart_view(spark: SparkSession, source_dir: str, view_name: str = "v_order_mart") -> DataFrame:
-    """Register and return the mart view over the mart of `source_dir`."""
-    return register_mart_view(spark, f"{source_dir.rstrip('/')}/mart_orders.parquet", view_name)
+def mart_view(spark: SparkSession, source_dir: str, view_name: str = "v_order_mart", warehouse: str | None = None) -> DataFrame:
+    """Register and return the mart view over the warehouse's mart, or that of `source_dir`."""
+    return register_mart_view(spark, mart_path(Warehouse(spark, warehouse or source_dir, source_dir)), view_name)
 
 
 def mart_fill_missing_ids(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:

@@ -142,10 +142,10 @@ SELECT dim, 'null' AS rule, CASE WHEN dim IS NULL THEN 'dim' WHEN id IS NULL THE
 FROM known_members WHERE dim IS NULL OR id IS NULL OR name IS NULL
 UNION ALL
 SELECT dim, 'id', CAST(id AS VARCHAR), count(*)::BIGINT FROM known_members
-WHERE dim IS NOT NULL AND id IS NOT NULL AND name IS NOT NULL GROUP BY dim, id HAVING count(*) > 1
+WHERE dim IS NOT NULL AND id IS NOT NULL GROUP BY dim, id HAVING count(*) > 1
 UNION ALL
 SELECT dim, 'name', name, count(*)::BIGINT FROM known_members
-WHERE dim IS NOT NULL AND id IS NOT NULL AND name IS NOT NULL GROUP BY dim, name HAVING count(*) > 1"""
+WHERE dim IS NOT NULL AND name IS NOT NULL GROUP BY dim, name HAVING count(*) > 1"""
 
 
 def _lookup(dim: str, value: str, alias: str) -> str:

@@ -142,7 +142,8 @@ def backfill_quality(
     logged exactly once and check ids stay gapless in month order.
     """
     spark = wh.spark
-    progress = "_progress_dq_backfill"
+    run = wh.open_run("dq_backfill", sorted(months), table_name, str(run_ts))
+    progress = f"_progress_{run}"
     done = wh.read(progress, None) if wh.has(progress) else spark.createDataFrame([], BACKFILL_SCHEMA)
     log = wh.read("dq_log")
     missing = done.join(log.select("check_id"), "check_id", "left_anti")
@@ -164,6 +165,9 @@ def backfill_quality(
         wh.append("dq_log", rows.select("check_id", "check_type", F.lit(table_name).alias("table_name"), "execution_date", "status", "error_message"))
         if on_month_done is not None:
             on_month_done(m)
+    wh.close_run(run)
+    if not months:
+        return spark.createDataFrame([], BACKFILL_SCHEMA).select("period_start", "check_id", "check_type", "status", "error_message", "execution_date")
     return wh.read(progress, None).where(F.col("period_start").isin(sorted(months))).select(
         "period_start", "check_id", "check_type", "status", "error_message", "execution_date"
     )

@@ -22,6 +22,7 @@ rewrites only those partitions and readers that filter on the month prune the re
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import uuid
 
@@ -38,15 +39,26 @@ MONTH = "order_month"
 # Tables partitioned by order month.
 MONTHLY_TABLES = {"order_history", "mart_orders"}
 WAREHOUSE_CONF = "spark.ordermart.warehouse.dir"
+# Tables that jobs are given and never start empty.
+GIVEN_TABLES = {"raw_orders"}
+# Spark writes this file last; a folder without it was left by a write that did not finish.
+COMPLETE = "_SUCCESS"
+
+
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """``<source_dir>/<name>.parquet``, or ``<source_dir>/<name>`` if a warehouse wrote it there."""
+    given = f"{source_dir.rstrip('/')}/{name}.parquet"
+    written = f"{source_dir.rstrip('/')}/{name}"
+    return written if not path_exists(spark, given) and path_exists(spark, f"{written}/{COMPLETE}") else given
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet`` with the table's declared schema."""
-    reader = spark.read
+    """Read a table of a source or warehouse folder with the table's declared schema."""
     schema = schemas.TABLES.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    path = source_path(spark, source_dir, name)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,6 +68,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path is a folder and not a file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(hpath) and files.getFileStatus(hpath).isDirectory())
+
+
 def default_warehouse_root(spark: SparkSession) -> str:
     """Base folder for warehouses: ``spark.ordermart.warehouse.dir`` or the SQL warehouse."""
     base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
@@ -91,10 +110,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether this warehouse has written table `name` itself."""
+        """Whether this warehouse has completely written table `name` itself."""
         if name in self._present:
             return True
-        found = path_exists(self.spark, self.path(name))
+        found = path_exists(self.spark, f"{self.path(name)}/{COMPLETE}")
         if found:
             self._present.add(name)
         return found
@@ -117,9 +136,10 @@ class Warehouse:
             if schema is not None:
                 reader = reader.schema(schema)
             return reader.parquet(self.path(name))
-        if self.source_dir is None or (
-            schema is not None and not path_exists(self.spark, f"{self.source_dir.rstrip('/')}/{name}.parquet")
-        ):
+        missing = self.source_dir is None or not path_exists(self.spark, source_path(self.spark, self.source_dir, name))
+        if missing and name in GIVEN_TABLES:
+            raise FileNotFoundError(f"no table {name} in {self.root} or {self.source_dir}")
+        if missing and schema is not None:
             # a table neither written here nor given in the source starts empty
             df = self.spark.createDataFrame([], schema)
         else:
@@ -128,11 +148,29 @@ class Warehouse:
             df = df.where(F.trunc("order_date", "month").isin(list(months)))
         return df
 
+    # ---------------------------------------------------------------- runs of resumable jobs
+
+    def open_run(self, job: str, *parameters) -> str:
+        """Name of the unfinished run of `job` with these parameters, or of a new one.
+
+        A run's progress and staging tables carry its name, so a call after a stop goes on where it
+        stopped, while other parameters, or a call after the run was closed, start from nothing.
+        """
+        key = hashlib.sha256(repr(parameters).encode()).hexdigest()[:12]
+        number = 0
+        while self.has(f"_done_{job}_{key}_{number}"):
+            number += 1
+        return f"{job}_{key}_{number}"
+
+    def close_run(self, run: str) -> None:
+        """Mark a run as finished."""
+        self.append_rows(f"_done_{run}", self.spark.range(1))
+
     # ---------------------------------------------------------------- writes
 
     def append_rows(self, name: str, df: DataFrame) -> None:
         """Append to a job's own bookkeeping table (progress records, staged rows)."""
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append" if self.has(name) else "overwrite").parquet(self.path(name))
         self._present.add(name)
 
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> None:
@@ -172,12 +210,12 @@ class Warehouse:
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows")) if count else df
         if not self.has(name) and self.source_dir is not None and path_exists(
-            self.spark, f"{self.source_dir.rstrip('/')}/{name}.parquet"
+            self.spark, source_path(self.spark, self.source_dir, name)
         ):
             both = read_source(self.spark, self.source_dir, name).unionByName(counted)
             self._writer(both, name).mode("overwrite").parquet(self.path(name))
         else:
-            self._writer(counted, name).mode("append").parquet(self.path(name))
+            self._writer(counted, name).mode("append" if self.has(name) else "overwrite").parquet(self.path(name))
         self._present.add(name)
         if not count:
             return None

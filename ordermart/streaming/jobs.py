@@ -20,7 +20,7 @@ from ordermart.operators import cleanse, dimensions, quality
 from ordermart.operators.keys import number_within
 from ordermart.operators.reports import arrival_lag
 from ordermart.plans.cleaning import over_long
-from ordermart.sources.tables import Warehouse
+from ordermart.sources.tables import Warehouse, is_folder, source_path
 from ordermart.streaming import sinks
 
 STAGED = schemas.RAW_ORDERS
@@ -53,12 +53,19 @@ class StreamRun:
     def sink(self, name: str) -> str:
         return self.warehouse.path(name)
 
+    def files(self, name: str) -> tuple[str, str | None]:
+        """Folder and pattern of a table's files: the table's own folder where it has several."""
+        if self.file_glob != "raw_orders.parquet":
+            return self.input_dir, self.file_glob
+        path = source_path(self.warehouse.spark, self.input_dir, name)
+        return (path, None) if is_folder(self.warehouse.spark, path) else (self.input_dir, f"{name}.parquet")
+
     def raw(self) -> DataFrame:
-        return sinks.raw_stream(self.warehouse.spark, self.input_dir, self.file_glob, self.max_files_per_trigger)
+        return sinks.raw_stream(self.warehouse.spark, *self.files("raw_orders"), self.max_files_per_trigger)
 
     def mart(self) -> DataFrame:
-        glob = "mart_orders.parquet" if self.file_glob == "raw_orders.parquet" else self.file_glob
-        return sinks.read_stream(self.warehouse.spark, self.input_dir, schemas.MART_ORDERS, glob, self.max_files_per_trigger)
+        folder, glob = self.files("mart_orders")
+        return sinks.read_stream(self.warehouse.spark, folder, schemas.MART_ORDERS, glob, self.max_files_per_trigger)
 
 
 def _run(spark, source_dir, warehouse, label, stream_input=None) -> StreamRun:

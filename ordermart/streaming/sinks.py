@@ -27,7 +27,7 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*schema.fieldNames())
 
 
 def raw_stream(spark: SparkSession, folder: str, file_glob: str | None = "raw_orders.parquet", max_files_per_trigger=None) -> DataFrame:
