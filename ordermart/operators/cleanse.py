@@ -69,3 +69,68 @@ def clean_period_rows(raw: DataFrame, start, end) -> DataFrame:
 def clean_full_rows(raw: DataFrame) -> DataFrame:
     """Clean rows of a full rebuild: first row of each order id passing the non-NULL rules."""
     return keep_first(valid_orders(raw, blank_is_missing=False))
+
+
+def repair_typos(raw: DataFrame) -> DataFrame:
+    """Raw rows without white space around their parsed values, and with mistyped categories mended.
+
+    A category one inserted, deleted or replaced character away from an allowed one becomes it.
+    """
+    ends = r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+    for name in ("order_id", "order_date", "quantity", "price", "product_category"):
+        raw = raw.withColumn(name, F.regexp_replace(name, ends, ""))
+    category = F.col("product_category")
+    near = [F.when(F.levenshtein(category, F.lit(allowed)) == 1, F.lit(allowed)) for allowed in schemas.ALLOWED_CATEGORIES]
+    mended = F.when(category.isin(*schemas.ALLOWED_CATEGORIES), category).otherwise(F.coalesce(*near, category))
+    return raw.withColumn("product_category", mended)
+
+
+def recovered_orders(raw: DataFrame) -> DataFrame:
+    """Orders that only typing errors keep out of the clean table, typed, one row per order id.
+
+    An order with a row that is valid as it stands is not among them.
+    """
+    repaired = valid_orders(repair_typos(rejected_orders(raw).drop("reason")))
+    first = keep_first(repaired.withColumn("_seq", F.col("ingest_seq")), order="_seq")
+    return first.join(valid_orders(raw).select("order_id"), "order_id", "left_anti")
+
+
+def order_versions(raw: DataFrame) -> DataFrame:
+    """Every content a valid order arrived with, in order of arrival, and when it was current.
+
+    A row equal to its order's previous one re-sends the current version (`sends` counts them);
+    content that comes back after a change is a new version.  `valid_to` is NULL for the last.
+    """
+    content = [c for c in schemas.CLEAN_COLUMNS if c != "order_id"]
+    arrival = Window.partitionBy("order_id").orderBy("ingest_seq")
+    rows = valid_orders_with(raw, "loaded_at").withColumn("_content", F.struct(*content))
+    numbered = rows.select(
+        "*",
+        F.row_number().over(arrival).alias("_n"),
+        F.lag("_content").over(arrival).alias("_before"),
+        F.count("*").over(Window.partitionBy("order_id")).alias("_all"),
+    )
+    starts = numbered.where((F.col("_n") == 1) | ~F.col("_content").eqNullSafe(F.col("_before")))
+    return starts.select(
+        "order_id",
+        F.row_number().over(arrival).alias("version_no"),
+        *content,
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(arrival).alias("valid_to"),
+        (F.coalesce(F.lead("_n").over(arrival), F.col("_all") + 1) - F.col("_n")).cast("long").alias("sends"),
+    )
+
+
+def strictly_selected(raw: DataFrame, start, end) -> DataFrame:
+    """Rows of a period that pass every rule on their text, with `convertible` and their month.
+
+    Values too large for their type, and order numbers that are none, are selected but not
+    convertible.
+    """
+    parsed = parsed_raw(in_period(raw, start, end))
+    whole = F.regexp_extract("quantity", "^([0-9]+)", 1)
+    too_large = F.col("quantity").rlike(rules.QUANTITY_FORM) & whole.rlike(rules.NONZERO_DIGIT) & F.col("_quantity").isNull()
+    form = rules.price_form_ok(F.col("price")) & F.col("product_category").isin(*schemas.ALLOWED_CATEGORIES)
+    reason = F.col("reason")
+    selected = reason.isNull() | reason.isin("bad_order_id", "overflow") | ((reason == "bad_quantity") & too_large & form)
+    return parsed.where(selected).withColumn("convertible", reason.isNull()).withColumn("order_month", F.trunc("_order_date", "month"))

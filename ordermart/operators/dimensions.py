@@ -10,8 +10,14 @@ its five (dim, value) pairs, which are then deduplicated with a partial (map-sid
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+from functools import reduce
+from operator import and_
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.functions.rules import not_blank
 from ordermart.operators.keys import number_rows, number_within
@@ -139,3 +145,64 @@ def dictionary_violations(members: DataFrame) -> DataFrame:
     )
     return nulls.unionByName(ids).unionByName(names)
 
+
+def split_columns(clean: DataFrame, columns: list[str]) -> DataFrame:
+    """A new dictionary (dim, id, name) for each column: its non-blank values in code-point order."""
+    values = member_values(clean, columns).distinct()
+    return number_within(values, "dim", ["name"], "id").select("dim", F.col("id").cast("int"), "name")
+
+
+@F.pandas_udf(T.StringType())
+def _folded(names: pd.Series) -> pd.Series:
+    return names.map(lambda name: unicodedata.normalize("NFC", name.lower()), na_action="ignore")
+
+
+def spelling_groups(members: DataFrame) -> DataFrame:
+    """Text members (dim, id, name) with the member that all spellings of their name share.
+
+    Spellings differ in case, white space at the ends or Unicode form; `kept_id` and `kept_name` are
+    those of the lowest id.
+    """
+    trimmed = F.regexp_replace("name", r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", "")
+    texts = members.where(F.col("dim").isin(TEXT_DIMS)).select("dim", "id", "name").distinct().withColumn("folded", _folded(trimmed))
+    kept = texts.groupBy("dim", "folded").agg(F.min(F.struct("id", "name")).alias("kept"))
+    return texts.join(kept, ["dim", "folded"]).select("dim", "id", "name", F.col("kept.id").alias("kept_id"), F.col("kept.name").alias("kept_name"))
+
+
+def _by_value(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows for each value, so that a value which many rows hold is one row from here on."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("n"))
+
+
+def _rule_row(table: str, rule: str, columns: list[str], counted: DataFrame, bad: Column) -> DataFrame:
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("long")
+    sums = counted.agg(total(F.col("n")).alias("checked_rows"), total(F.when(bad, F.col("n"))).alias("bad_rows"))
+    return sums.select(
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(", ".join(columns)).alias("column_name"), "checked_rows", "bad_rows"
+    )
+
+
+def _not_null(table: str, rows: DataFrame, column: str) -> DataFrame:
+    return _rule_row(table, "not_null", [column], _by_value(rows, column), F.col(column).isNull())
+
+
+def _unique(table: str, rows: DataFrame, *columns: str) -> DataFrame:
+    given = reduce(and_, [F.col(c).isNotNull() for c in columns])
+    return _rule_row(table, "unique", list(columns), _by_value(rows, *columns), given & (F.col("n") > 1))
+
+
+def bridge_key_report(bridge: DataFrame, members: DataFrame) -> DataFrame:
+    """How many bridge rows break each key: (table_name, rule, column_name, checked_rows, bad_rows)."""
+    ids = {"product_name_id": "product_name", "product_category_id": "product_category"}
+    rules = [_not_null("bridge", bridge, "id"), _unique("bridge", bridge, "id"), _unique("bridge", bridge, *ids)]
+    for column, dim in ids.items():
+        known = members.where(F.col("dim") == dim).select(F.col("id").alias(column), F.lit(True).alias("known")).distinct()
+        unknown = F.col(column).isNotNull() & F.col("known").isNull()
+        rules.append(_not_null("bridge", bridge, column))
+        rules.append(_rule_row("bridge", "foreign_key", [column], _by_value(bridge, column).join(known, column, "left"), unknown))
+    return reduce(DataFrame.unionByName, rules)
+
+
+def log_key_report(log: DataFrame) -> DataFrame:
+    """How many rows of the check log break its key, in the columns of `bridge_key_report`."""
+    return _not_null("dq_log", log, "check_id").unionByName(_unique("dq_log", log, "check_id"))

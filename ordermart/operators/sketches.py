@@ -17,8 +17,8 @@ from ordermart.operators.cleanse import parsed_raw, valid_orders
 
 # Relative standard deviation asked of HyperLogLog++ (the estimate is well within 5%).
 DISTINCT_RSD = 0.01
-# Relative standard deviation for sizing loads (2% is four standard deviations).
-ORDER_ID_RSD = 0.005
+# Size of the sketch for sizing loads: 2 ** 16 registers, a relative error of about 0.4%.
+ORDER_ID_SKETCH_BITS = 16
 # Accuracy of percentile_approx: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -60,10 +60,10 @@ def top_product_names(raw: DataFrame, share: float = 0.005) -> DataFrame:
     return counts.where(F.col("n") >= F.lit(share * total)).select("product_name", F.col("n").cast("double").alias("est_rows"))
 
 
-def distinct_order_ids(raw: DataFrame, rsd: float = ORDER_ID_RSD) -> DataFrame:
+def distinct_order_ids(raw: DataFrame, sketch_bits: int = ORDER_ID_SKETCH_BITS) -> DataFrame:
     v = valid_orders(raw)
     return v.agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("est_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", sketch_bits)).cast("double").alias("est_orders"),
         F.count(F.lit(1)).alias("valid_rows"),
     )
 

@@ -196,3 +196,49 @@ def reload_stale_periods(
     reload_months(wh, months, run, on_month_done)
     wh.close_run(run)
     return wh.read("order_history")
+
+
+def recover_typo_orders(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Write the orders that cleaning loses to typing errors alone to `recovered_orders`; returns them."""
+    wh = Warehouse.resolve(spark, source_dir, warehouse, "recover_typo_orders")
+    found = cleanse.recovered_orders(wh.read("raw_orders"))
+    wh.overwrite("recovered_orders", found.select("order_id", "ingest_seq", *schemas.CLEAN_COLUMNS[1:]))
+    return wh.read("recovered_orders")
+
+
+def order_version_history(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Write every version of every valid order to `order_versions`; returns them."""
+    wh = Warehouse.resolve(spark, source_dir, warehouse, "order_version_history")
+    wh.overwrite("order_versions", cleanse.order_versions(wh.read("raw_orders")))
+    return wh.read("order_versions")
+
+
+def clean_orders_strict(
+    spark: SparkSession, source_dir: str, first_month="2023-01", last_month="2024-12", warehouse=None
+) -> DataFrame:
+    """Reload the clean table by month, leaving months with a value that cannot be converted as they are.
+
+    Returns a row for each month: whether it was loaded, its selected and unconvertible rows, and its
+    clean rows afterwards.  An offending row of each failed month is logged.
+    """
+    wh = Warehouse.resolve(spark, source_dir, warehouse, "clean_orders_strict")
+    first, end = parse_month(first_month), month_end(parse_month(last_month))
+    months = month_starts(first, end)
+    bad = F.when(~F.col("convertible"), F.struct("ingest_seq", "order_id", "quantity", "price"))
+    counts = cleanse.strictly_selected(wh.read("raw_orders"), first, end).groupBy("order_month").agg(
+        F.count("*").alias("selected"), F.count(bad).alias("unconvertible"), F.min(bad).alias("example")
+    )
+    found = {r["order_month"]: r for r in counts.collect()}  # one row for each month
+    failed = {m for m, r in found.items() if r["unconvertible"]}
+    for m in sorted(failed):
+        log.warning("month %s not loaded: cannot convert %s", m, found[m]["example"].asDict())
+    run = wh.open_run("strict", first, end)
+    reload_months(wh, [m for m in months if m not in failed], run)
+    wh.close_run(run)
+    outcome = [
+        (m, "failed" if m in failed else "loaded", found[m]["selected"] if m in found else 0, found[m]["unconvertible"] if m in found else 0)
+        for m in months
+    ]
+    report = spark.createDataFrame(outcome, "order_month date, outcome string, selected_rows bigint, unconvertible_rows bigint")
+    after = wh.read("order_history", months=months).groupBy(F.trunc("order_date", "month").alias("order_month")).agg(F.count("*").alias("clean_rows"))
+    return report.join(after, "order_month", "left").fillna(0, ["clean_rows"])

@@ -406,6 +406,48 @@ UNION ALL
 SELECT dim, (coalesce((SELECT max(id) FROM known_members k WHERE k.dim = f.dim), 0) + row_number() OVER (PARTITION BY dim ORDER BY s, name))::INTEGER, name
 FROM firsts f"""
 
+ORDER_VERSION_HISTORY_SQL = f"""WITH {PARSED_RAW_CTE},
+compared AS (
+  SELECT *, lag(ingest_seq) OVER w IS NULL OR ({CLEAN_COLS}) IS DISTINCT FROM (lag(order_id) OVER w, lag(customer_id) OVER w,
+    lag(order_date) OVER w, lag(product_category) OVER w, lag(product_name) OVER w, lag(quantity) OVER w, lag(price) OVER w,
+    lag(total_amount) OVER w, lag(status) OVER w, lag(region) OVER w) AS starts
+  FROM valid WINDOW w AS (PARTITION BY order_id ORDER BY ingest_seq)
+),
+numbered AS (
+  SELECT *, sum(starts::INTEGER) OVER (PARTITION BY order_id ORDER BY ingest_seq) AS version_no FROM compared
+),
+sent AS (SELECT order_id, version_no, min(ingest_seq) AS ingest_seq, count(*) AS sends FROM numbered GROUP BY ALL)
+SELECT order_id, version_no::INTEGER AS version_no, customer_id, order_date, product_category, product_name, quantity, price,
+  total_amount, status, region, loaded_at AS valid_from,
+  lead(loaded_at) OVER (PARTITION BY order_id ORDER BY version_no) AS valid_to, sends
+FROM sent JOIN numbered USING (order_id, version_no, ingest_seq)"""
+
+SPLIT_ORDERS_INTO_DICTIONARIES_SQL = """WITH
+categories AS (SELECT v, row_number() OVER (ORDER BY v) AS id FROM (SELECT DISTINCT product_category AS v FROM order_history WHERE trim(product_category, ' ') != '')),
+statuses AS (SELECT v, row_number() OVER (ORDER BY v) AS id FROM (SELECT DISTINCT status AS v FROM order_history WHERE trim(status, ' ') != '')),
+regions AS (SELECT v, row_number() OVER (ORDER BY v) AS id FROM (SELECT DISTINCT region AS v FROM order_history WHERE trim(region, ' ') != ''))
+SELECT order_id, customer_id, order_date, c.id::INTEGER AS product_category_id, product_name, quantity, price, total_amount,
+  s.id::INTEGER AS status_id, r.id::INTEGER AS region_id
+FROM order_history o LEFT JOIN categories c ON c.v = o.product_category LEFT JOIN statuses s ON s.v = o.status
+LEFT JOIN regions r ON r.v = o.region"""
+
+LOAD_AND_REPORT_MART_SQL = f"""WITH loaded AS ({LOAD_MART_SQL}),
+both_ AS (
+  SELECT {MART_COLS}, 0 AS is_new FROM mart_orders WHERE order_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+  UNION ALL SELECT {MART_COLS}, 1 FROM loaded
+),
+dated AS (SELECT *, date_trunc('month', order_date)::DATE AS order_month FROM both_),
+repeats AS (
+  SELECT order_month, count(*) AS n FROM (SELECT order_month, order_id FROM dated GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL
+)
+SELECT d.order_month, count(*) AS mart_rows, sum(is_new)::BIGINT AS loaded_rows,
+  coalesce(sum(total_amount), 0)::DECIMAL(20,2) AS amount, coalesce(any_value(n), 0) AS repeated_ids,
+  count(*) FILTER (order_id IS NULL OR total_amount IS NULL) AS missing_fields,
+  count(*) FILTER (status NOT IN ('new', 'processed', 'shipped', 'cancelled', 'отменен')) AS invalid_statuses,
+  count(*) FILTER (total_amount != price * quantity) AS wrong_totals,
+  count(*) FILTER (status = 'отменен' AND total_amount != 0) AS nonzero_cancelled
+FROM dated d LEFT JOIN repeats r ON r.order_month = d.order_month GROUP BY d.order_month"""
+
 ORACLE_SQL = {
     "valid_raw_orders": VALID_RAW_ORDERS_SQL,
     "raw_order_rejects": RAW_ORDER_REJECTS_SQL,
@@ -459,4 +501,7 @@ ORACLE_SQL = {
     "stream_daily_valid_counts": STREAM_DAILY_VALID_COUNTS_SQL,
     "stream_dq_counts": STREAM_DQ_COUNTS_SQL,
     "stream_dictionary_members": STREAM_DICTIONARY_MEMBERS_SQL,
+    "order_version_history": ORDER_VERSION_HISTORY_SQL,
+    "split_orders_into_dictionaries": SPLIT_ORDERS_INTO_DICTIONARIES_SQL,
+    "load_and_report_mart": LOAD_AND_REPORT_MART_SQL,
 }

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators import quality
+from ordermart.operators.dimensions import log_key_report
+from ordermart.plans.dictionaries import guard_keys
 from ordermart.sources.tables import Warehouse, month_end, month_starts, parse_month, read_source
 
 DEFAULT_START = "2023-01-01"
@@ -61,8 +63,9 @@ def run_suite(wh: Warehouse, start, end, run_ts=DEFAULT_RUN_TS, table_name=schem
     """Run the five checks on the warehouse mart for a period and append them to the log."""
     rows = wh.read("mart_orders") if rows is None else rows
     results = quality.run_checks(rows, start, end)
-    first = quality.next_check_id(wh.read("dq_log"))
-    logged = quality.log_rows(wh.spark, results, first, table_name, _run_ts(run_ts))
+    log = wh.read("dq_log")
+    logged = quality.log_rows(wh.spark, results, quality.next_check_id(log), table_name, _run_ts(run_ts))
+    guard_keys(log_key_report(log.unionByName(logged)))
     wh.append("dq_log", logged)
     return logged
 
