@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,18 +259,51 @@ def stream_dictionary_members(spark: SparkSession, source_dir: str, warehouse=No
 # ------------------------------------------------------------------ bounded dedupe
 
 
+ARRIVAL = T.StructType([T.StructField("order_id", T.LongType(), True), T.StructField("loaded_at", T.TimestampType(), True)])
+
+
+def unrepeated(batch: DataFrame, recent: DataFrame, delay: str) -> DataFrame:
+    """Rows of `batch` that repeat no order id which arrived up to `delay` before them.
+
+    `recent` holds the latest arrival of order ids in earlier batches.  A row that arrived before it,
+    but is only seen now, repeats it if the two are no more than `delay` apart.
+    """
+    rows = batch.withColumn("_seen", F.lit(False)).unionByName(recent.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+    arrival = Window.partitionBy("order_id").orderBy("loaded_at", F.desc("_seen"), "ingest_seq")
+    span = F.expr(f"INTERVAL {delay}")
+    after_other = F.col("loaded_at") <= F.lag("loaded_at").over(arrival) + span
+    seen = F.max(F.when(F.col("_seen"), F.col("loaded_at"))).over(Window.partitionBy("order_id"))
+    near_seen = seen.between(F.col("loaded_at"), F.col("loaded_at") + span)
+    repeat = F.coalesce(after_other, F.lit(False)) | F.coalesce(near_seen, F.lit(False))
+    return rows.withColumn("_repeat", repeat).where("NOT _repeat AND NOT _seen").select(*batch.columns)
+
+
+def run_dedupe(run: StreamRun, delay: str) -> None:
+    """Each batch leaves the latest arrivals of the last `delay` to the next; older ones are forgotten."""
+    spark = run.warehouse.spark
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        recent = sinks.read_batches(spark, run.sink("_recent_arrivals"), ARRIVAL).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        sinks.write_batch(unrepeated(batch, recent, delay), run.sink("orders_deduped"), batch_id)
+        arrivals = batch.select("order_id", "loaded_at").unionByName(recent)
+        newest = arrivals.agg(F.max("loaded_at")).first()[0]
+        latest = arrivals.groupBy("order_id").agg(F.max("loaded_at").alias("loaded_at"))
+        remembered = latest.where(F.col("loaded_at") >= F.lit(newest) - F.expr(f"INTERVAL {delay}"))
+        sinks.write_batch(remembered, run.sink("_recent_arrivals"), batch_id)
+
+    _start(cleanse.valid_orders_with(run.raw(), "loaded_at"), run, "dedupe", handle)
+
+
 def stream_dedupe_watermarked(
     spark: SparkSession, source_dir: str, delay: str = "1 day", warehouse=None, stream_input=None
 ) -> DataFrame:
     """Drop repeats of an order id that arrive within `delay` of each other (bounded state).
 
-    ``dropDuplicatesWithinWatermark`` keeps state for an order id only until the arrival-time
-    watermark passes it, so memory follows the arrival rate, not the history.  A repeat that
-    arrives later than `delay` after the first copy is kept (that is the price of the bound).
+    Only order ids that arrived within `delay` of the newest row are remembered, so state follows
+    the arrival rate, not the history.  Rows that are seen late are never dropped for that alone; a
+    repeat further than `delay` from the copy before it stays.
     """
     run = _run(spark, source_dir, warehouse, "stream_dedupe_watermarked", stream_input)
-    v = cleanse.valid_orders_with(run.raw(), "loaded_at")
-    deduped = v.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["order_id"])
-    _start(deduped, run, "dedupe", lambda b, i: sinks.write_batch(b, run.sink("orders_deduped"), i))
+    run_dedupe(run, delay)
     schema = T.StructType(CLEAN_STATE.fields + [T.StructField("loaded_at", T.TimestampType(), True)])
     return sinks.read_batches(spark, run.sink("orders_deduped"), schema).drop("batch_id")

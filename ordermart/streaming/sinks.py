@@ -11,13 +11,13 @@ keys it updated, and readers take each key's row from the latest batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart import schemas
+from ordermart.sources.tables import path_exists
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,10 +48,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Everything the batches wrote to `path` (empty when no batch wrote yet)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -77,3 +77,20 @@ def test_watermarked_dedupe_drops_close_repeats(spark, folder):
     _drop(spark, folder, "a", rows)
     out = jobs.stream_dedupe_watermarked(spark, None, stream_input=_run(spark, folder)).collect()
     assert sorted(r["order_id"] for r in out) == [1, 3]
+
+
+def test_late_first_copies_and_distant_repeats_stay(spark, folder):
+    t0 = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
+    hours = lambda n: t0 + dt.timedelta(hours=n)
+    _drop(spark, folder, "a", [raw_row(1, loaded_at=hours(100)), raw_row(2, order_id="ORD000001", loaded_at=hours(200))])
+    run = _run(spark, folder)
+    jobs.stream_dedupe_watermarked(spark, None, stream_input=run)
+    late = [
+        raw_row(3, loaded_at=t0),
+        raw_row(4, order_id="ORD000001", loaded_at=hours(190)),
+        raw_row(5, order_id="ORD000001", loaded_at=hours(210)),
+        raw_row(6, order_id="ORD000001", loaded_at=hours(300)),
+    ]
+    _drop(spark, folder, "b", late)
+    out = jobs.stream_dedupe_watermarked(spark, None, stream_input=run).collect()
+    assert sorted(r["ingest_seq"] for r in out) == [1, 2, 3, 6]
