@@ -284,6 +284,16 @@ def month_end(m: dt.date) -> dt.date:
     return nxt - dt.timedelta(days=1)
 
 
+def month_runs(months: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each run of neighbouring months; `months` holds ascending first days."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for month in months:
+        joins = runs and runs[-1][1] + dt.timedelta(days=1) == month
+        first = runs.pop()[0] if joins else month
+        runs.append((first, month_end(month)))
+    return runs
+
+
 def parse_month(value) -> dt.date:
     """``2024-06``, ``2024-06-01`` or a date -> first day of that month."""
     if isinstance(value, (dt.date, dt.datetime)):
