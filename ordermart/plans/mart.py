@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators import mart, quality
-from ordermart.sources.tables import Warehouse, read_source, source_path
+from ordermart.sources.tables import MONTH, Warehouse, read_source, source_below, source_path, written_months
 
 
 def period_mart_rows(wh: Warehouse, start, end) -> DataFrame:
@@ -45,51 +46,54 @@ def load_mart_replace_range(
     return wh.read("mart_orders")
 
 
-def register_mart_view(spark: SparkSession, mart_path: str, view_name: str = "v_order_mart") -> DataFrame:
-    """Register `view_name` over the mart's fifteen columns, unfiltered.
+def register_mart_view(wh: Warehouse, view_name: str = "v_order_mart") -> DataFrame:
+    """Register `view_name` over the fifteen columns of the warehouse's mart, unfiltered.
 
     The view is defined by SQL text, so every read lists the mart's files afresh and sees its
-    current contents.
+    current contents.  Months that the warehouse has not written come from the mart below it.
     """
-    cols = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.MART_ORDERS.fields)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view_name}` AS SELECT {cols} FROM parquet.`{mart_path}`")
-    return spark.table(f"`{view_name}`")
-
-
-def mart_path(wh: Warehouse) -> str:
-    """Where the warehouse's current mart lives (its own copy, else the source copy)."""
-    return wh.path("mart_orders") if wh.has("mart_orders") else source_path(wh.spark, wh.source_dir, "mart_orders")
+    cols = ", ".join(f"CAST(m.{f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.MART_ORDERS.fields)
+    path = wh.path("mart_orders") if wh.has("mart_orders") else source_path(wh.spark, wh.source_dir, "mart_orders")
+    selects, upper = [], ""
+    while path:
+        below = source_below(wh.spark, path)
+        months = written_months(wh.spark, path) if below else []
+        if months or not below:
+            selects.append(f"SELECT {cols} FROM parquet.`{path}` AS m{upper}")
+        if months:
+            upper += f" LEFT ANTI JOIN (SELECT DISTINCT {MONTH} AS d FROM parquet.`{path}`) AS u{len(selects)} ON u{len(selects)}.d <=> trunc(m.order_date, 'MM')"
+        path = below and source_path(wh.spark, below, "mart_orders")
+    wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view_name}` AS {' UNION ALL '.join(selects)}")
+    return wh.spark.table(f"`{view_name}`")
 
 
 def mart_view(spark: SparkSession, source_dir: str, view_name: str = "v_order_mart", warehouse: str | None = None) -> DataFrame:
     """Register and return the mart view over the warehouse's mart, or that of `source_dir`."""
-    return register_mart_view(spark, mart_path(Warehouse(spark, warehouse or source_dir, source_dir)), view_name)
+    return register_mart_view(Warehouse(spark, warehouse or source_dir, source_dir), view_name)
 
 
 def mart_fill_missing_ids(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
-    """Fill NULL ids that now resolve and rewrite the mart; returns the rewritten mart."""
+    """Fill NULL ids that now resolve, in the months that have any; returns the whole mart."""
     wh = Warehouse.resolve(spark, source_dir, warehouse, "mart_fill_missing_ids")
-    filled = mart.fill_missing_ids(wh.read("mart_orders"), wh.read("known_members"))
-    _rewrite(wh, filled)
+    missing = reduce(or_, [F.col(c).isNull() for c in schemas.ID_COLUMNS])
+    months = _months_of(wh.read("mart_orders").where(missing))
+    if months:
+        wh.write_months("mart_orders", mart.fill_missing_ids(wh.read("mart_orders", months=months), wh.read("known_members")))
     return wh.read("mart_orders")
 
 
-def _rewrite(wh: Warehouse, df: DataFrame) -> None:
-    """Replace the mart with `df`.  When `df` reads the warehouse's own mart, the result is
-    staged first, since a table cannot be overwritten while it is being read."""
-    if not wh.has("mart_orders"):
-        wh.overwrite("mart_orders", df)
-        return
-    stage = f"_stage_{uuid.uuid4().hex[:8]}"
-    wh.overwrite(stage, df)
-    wh.overwrite("mart_orders", wh.read(stage, schemas.MART_ORDERS))
+def _months_of(rows: DataFrame) -> list:
+    """First days of the months that `rows` has, None for no date: one row for each month."""
+    return [r["month"] for r in rows.select(F.trunc("order_date", "month").alias("month")).distinct().collect()]
 
 
 def repair_mart_duplicates(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
-    """Collapse exact duplicate mart rows and rewrite the mart; returns the rewritten mart."""
+    """Collapse exact duplicate mart rows, in the months that have any; returns the whole mart."""
     wh = Warehouse.resolve(spark, source_dir, warehouse, "repair_mart_duplicates")
-    fixed = mart.distinct_rows(wh.read("mart_orders"))
-    _rewrite(wh, fixed)
+    repeated = wh.read("mart_orders").groupBy(*schemas.MART_COLUMNS).agg(F.count("*").alias("n")).where("n > 1")
+    months = _months_of(repeated)
+    if months:
+        wh.write_months("mart_orders", mart.distinct_rows(wh.read("mart_orders", months=months)))
     return wh.read("mart_orders")
 
 

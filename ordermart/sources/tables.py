@@ -2,9 +2,11 @@
 
 A `Warehouse` is a folder of tables.  It may be layered over a *source* folder that holds
 the tables as they were before this warehouse was written (``<source>/<name>.parquet``):
-reading a table that the warehouse has not written yet returns the source version, and the
-first write of such a table carries the untouched source rows over.  So a job can take a
-read-only snapshot as its starting state and leave its results beside it.
+reading a table that the warehouse has not written yet returns the source version.  So a job can
+take a read-only snapshot as its starting state and leave its results beside it.  A monthly table
+starts as a layer over the source: months that the warehouse has written count, and all others are
+still read from the source, so the first load of a month writes that month only.  The first write of
+any other table carries the source rows over.
 
 Write modes (all plain DataFrameWriter calls):
 
@@ -26,7 +28,7 @@ import hashlib
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,13 +45,21 @@ WAREHOUSE_CONF = "spark.ordermart.warehouse.dir"
 GIVEN_TABLES = {"raw_orders"}
 # Spark writes this file last; a folder without it was left by a write that did not finish.
 COMPLETE = "_SUCCESS"
+# In a monthly table that holds some months only: names the folder that has the others.
+LAYER = "_OVER"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """``<source_dir>/<name>.parquet``, or ``<source_dir>/<name>`` if a warehouse wrote it there."""
     given = f"{source_dir.rstrip('/')}/{name}.parquet"
     written = f"{source_dir.rstrip('/')}/{name}"
-    return written if not path_exists(spark, given) and path_exists(spark, f"{written}/{COMPLETE}") else given
+    return written if not path_exists(spark, given) and is_written(spark, written) else given
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a warehouse has written a table there: the whole of it, or months of a layer."""
+    return path_exists(spark, f"{path}/{COMPLETE}") or path_exists(spark, f"{path}/{LAYER}")
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -58,23 +68,83 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     path = source_path(spark, source_dir, name)
     if schema is None:
         return spark.read.parquet(path)
+    if source_below(spark, path):
+        return read_months(spark, path, name)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def on_file_system(spark: SparkSession, path: str):
+    """The path's file system (local, HDFS or an object store) and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    files, hpath = on_file_system(spark, path)
+    return bool(files.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when the path is a folder and not a file."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, hpath = on_file_system(spark, path)
     return bool(files.exists(hpath) and files.getFileStatus(hpath).isDirectory())
 
 
+def source_below(spark: SparkSession, path: str) -> str | None:
+    """The folder that has the other months of the monthly table at `path`, if it is a layer."""
+    files, marker = on_file_system(spark, f"{path}/{LAYER}")
+    if not files.exists(marker):
+        return None
+    stream = files.open(marker)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def written_months(spark: SparkSession, path: str) -> list[dt.date | None]:
+    """First days of the months that a monthly table has folders for; None for rows without a date."""
+    files, hpath = on_file_system(spark, path)
+    names = [status.getPath().getName() for status in files.listStatus(hpath)]
+    values = [name.split("=")[1] for name in names if name.startswith(f"{MONTH}=")]
+    return [None if value == NO_MONTH else dt.date.fromisoformat(value) for value in values]
+
+
+def in_months(column: str, months) -> Column:
+    """Whether a date lies in one of `months` (first days; None stands for no date).  Never NULL."""
+    found = F.coalesce(F.trunc(column, "month").isin([m for m in months if m is not None]), F.lit(False))
+    return found | F.col(column).isNull() if None in months else found
+
+
+def read_months(spark: SparkSession, path: str, name: str, months=None) -> DataFrame:
+    """A monthly table that a warehouse wrote, with the months that it leaves to its source.
+
+    `months` is a partition filter on the months written here: others are never listed or read.
+    """
+    schema = schemas.TABLES[name]
+    full = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType(), True)])
+    rows = spark.read.schema(full).parquet(path)
+    if months is not None:
+        rows = rows.where(in_months(MONTH, months))
+    rows = rows.select(*schema.fieldNames())
+    below = source_below(spark, path)
+    if below is None:
+        return rows
+    written = written_months(spark, path)
+    if months is not None and set(months) <= set(written):
+        return rows
+    rest = read_source(spark, below, name).where(~in_months("order_date", written))
+    return rows.unionByName(rest if months is None else only_months(rest, months))
+
+
+def only_months(rows: DataFrame, months) -> DataFrame:
+    """Rows dated in `months`; their first and last day reach the scan as a pushed filter."""
+    dated = [m for m in months if m is not None]
+    if dated and None not in months:
+        rows = rows.where(F.col("order_date").between(F.lit(min(dated)), F.lit(month_end(max(dated)))))
+    return rows.where(in_months("order_date", months))
+
+
 def default_warehouse_root(spark: SparkSession) -> str:
     """Base folder for warehouses: ``spark.ordermart.warehouse.dir`` or the SQL warehouse."""
     base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
@@ -110,10 +180,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether this warehouse has completely written table `name` itself."""
+        """Whether this warehouse has written table `name` itself: all of it, or months of a layer."""
         if name in self._present:
             return True
-        found = path_exists(self.spark, f"{self.path(name)}/{COMPLETE}")
+        found = is_written(self.spark, self.path(name))
         if found:
             self._present.add(name)
         return found
@@ -121,22 +191,17 @@ class Warehouse:
     def read(self, name: str, schema: T.StructType | None = None, months=None) -> DataFrame:
         """Current rows of `name`: the warehouse copy, else the source copy.
 
-        `months` (first days) restricts a monthly table to those order months; on the
-        warehouse copy this is a partition filter, so other months are never listed or read.
+        `months` (first days; None for no date) restricts a monthly table to those order months.
         """
         schema = schema or schemas.TABLES.get(name)
         if self.has(name):
             if name in MONTHLY_TABLES:
-                full = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType(), True)])
-                df = self.spark.read.schema(full).parquet(self.path(name))
-                if months is not None:
-                    df = df.where(F.col(MONTH).isin(list(months)))
-                return df.select(*schema.fieldNames())
+                return read_months(self.spark, self.path(name), name, months)
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
             return reader.parquet(self.path(name))
-        missing = self.source_dir is None or not path_exists(self.spark, source_path(self.spark, self.source_dir, name))
+        missing = not self.has_source(name)
         if missing and name in GIVEN_TABLES:
             raise FileNotFoundError(f"no table {name} in {self.root} or {self.source_dir}")
         if missing and schema is not None:
@@ -144,9 +209,11 @@ class Warehouse:
             df = self.spark.createDataFrame([], schema)
         else:
             df = read_source(self.spark, self.source_dir, name)
-        if months is not None:
-            df = df.where(F.trunc("order_date", "month").isin(list(months)))
-        return df
+        return df if months is None else only_months(df, months)
+
+    def has_source(self, name: str) -> bool:
+        """Whether the source folder holds table `name`."""
+        return self.source_dir is not None and path_exists(self.spark, source_path(self.spark, self.source_dir, name))
 
     # ---------------------------------------------------------------- runs of resumable jobs
 
@@ -201,7 +268,7 @@ class Warehouse:
         return rows
 
     def append(self, name: str, df: DataFrame, count: bool = True) -> int | None:
-        """Append `df`.  The first write of a layered table carries the source rows over.
+        """Append `df`.  Months, or tables without months, that are still in the source are carried over.
 
         Returns the rows appended, counted while writing; with ``count=False`` (as inside a
         streaming micro-batch, whose metrics go to the stream, not to an `Observation`)
@@ -209,9 +276,17 @@ class Warehouse:
         """
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows")) if count else df
-        if not self.has(name) and self.source_dir is not None and path_exists(
-            self.spark, source_path(self.spark, self.source_dir, name)
-        ):
+        layered = self.has_source(name) if not self.has(name) else source_below(self.spark, self.path(name)) is not None
+        if name in MONTHLY_TABLES and layered:
+            # one row for each month; those still in the source move here together with the new rows
+            months = [r["m"] for r in df.select(F.trunc("order_date", "month").alias("m")).distinct().collect()]
+            if not months:
+                return 0 if count else None
+            if self.has(name) and set(months) <= set(written_months(self.spark, self.path(name))):
+                self._writer(counted, name).mode("append").parquet(self.path(name))
+            else:
+                self.write_months(name, self.read(name, months=months).unionByName(counted))
+        elif layered:
             both = read_source(self.spark, self.source_dir, name).unionByName(counted)
             self._writer(both, name).mode("overwrite").parquet(self.path(name))
         else:
@@ -223,6 +298,35 @@ class Warehouse:
         log.info("appended %d rows to %s", rows, self.path(name))
         return rows
 
+    def write_months(self, name: str, rows: DataFrame) -> set[dt.date | None]:
+        """Replace each month that `rows` has, here or in the source, in one write; returns these months.
+
+        Spark moves each month into place as a whole, so `rows` may read the table itself and a
+        month is never seen half written.
+        """
+        if not self.has(name) and self.has_source(name):
+            self._start_layer(name)
+        written = Observation(f"months_{name}_{uuid.uuid4().hex[:6]}")
+        monthly = rows.withColumn(MONTH, F.trunc("order_date", "month")).hint("rebalance", MONTH)
+        monthly = monthly.observe(written, F.collect_set(MONTH).alias("months"))
+        monthly.write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        self._present.add(name)
+        return set(written.get["months"] or [])
+
+    def _start_layer(self, name: str) -> None:
+        """Let the months of a table that is not written yet be read from the source."""
+        if path_exists(self.spark, self.path(name)):  # months left by a write that did not finish
+            empty = self.spark.createDataFrame([], schemas.TABLES[name])
+            unmarked = self._writer(empty, name).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            unmarked.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path(name))
+        source_files, source = on_file_system(self.spark, self.source_dir)
+        files, marker = on_file_system(self.spark, f"{self.path(name)}/{LAYER}")
+        stream = files.create(marker)
+        try:
+            stream.writeUTF(source_files.makeQualified(source).toString())
+        finally:
+            stream.close()
+
     def replace_date_range(self, name: str, new_rows: DataFrame, start, end) -> int:
         """Delete the inclusive `order_date` range [start, end] and insert `new_rows` in one write.
 
@@ -232,34 +336,13 @@ class Warehouse:
         set.  Returns the number of new rows written.  A reversed range changes nothing.
         """
         start, end = as_date(start), as_date(end)
-        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        counted = new_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-        in_range = F.col("order_date").between(F.lit(start), F.lit(end))
-        if not self.has(name):
-            current = self.read(name)
-            if start > end:
-                self._writer(current, name).mode("overwrite").parquet(self.path(name))
-                self._present.add(name)
-                return 0
-            kept = current.where(~in_range | F.col("order_date").isNull())
-            self._writer(kept.unionByName(counted), name).mode("overwrite").parquet(self.path(name))
-            self._present.add(name)
-            return int(obs.get["rows"])
         if start > end:
             return 0
+        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
+        counted = new_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         months = month_starts(start, end)
-        touched = self.read(name, months=months)
-        kept = touched.where(~in_range)
-        written = Observation(f"months_{name}_{uuid.uuid4().hex[:6]}")
-        out = kept.unionByName(counted).withColumn(MONTH, F.trunc("order_date", "month")).hint("rebalance", MONTH)
-        out = out.observe(written, F.collect_set(MONTH).alias("months"))
-        (
-            out.write.partitionBy(MONTH)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name))
-        )
-        filled = set(written.get["months"] or [])
+        kept = self.read(name, months=months).where(~F.col("order_date").between(F.lit(start), F.lit(end)))
+        filled = self.write_months(name, kept.unionByName(counted))
         empty = self.spark.createDataFrame([], schemas.TABLES[name])
         for m in months:
             if m not in filled:

@@ -20,7 +20,7 @@ from ordermart.operators import cleanse, dimensions, quality
 from ordermart.operators.keys import number_within
 from ordermart.operators.reports import arrival_lag
 from ordermart.plans.cleaning import over_long
-from ordermart.sources.tables import Warehouse, is_folder, source_path
+from ordermart.sources.tables import Warehouse, in_months, is_folder, source_below, source_path, written_months
 from ordermart.streaming import sinks
 
 STAGED = schemas.RAW_ORDERS
@@ -64,8 +64,14 @@ class StreamRun:
         return sinks.raw_stream(self.warehouse.spark, *self.files("raw_orders"), self.max_files_per_trigger)
 
     def mart(self) -> DataFrame:
+        spark = self.warehouse.spark
         folder, glob = self.files("mart_orders")
-        return sinks.read_stream(self.warehouse.spark, folder, schemas.MART_ORDERS, glob, self.max_files_per_trigger)
+        rows = sinks.read_stream(spark, folder, schemas.MART_ORDERS, glob, self.max_files_per_trigger)
+        below = source_below(spark, folder)
+        if below is None:
+            return rows
+        rest = dataclasses.replace(self, input_dir=below).mart()
+        return rows.unionByName(rest.where(~in_months("order_date", written_months(spark, folder))))
 
 
 def _run(spark, source_dir, warehouse, label, stream_input=None) -> StreamRun:

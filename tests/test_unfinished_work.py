@@ -1,5 +1,6 @@
 """Tables of several files, writes that were stopped, and runs with other parameters."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.dimensions import dictionary_violations
 from ordermart.plans import cleaning, mart, quality
-from ordermart.sources.tables import read_source
+from ordermart.sources.tables import Warehouse, read_source, written_months
 from ordermart.streaming import jobs
 
 
@@ -71,3 +72,52 @@ def test_the_view_and_checks_read_a_loaded_mart(spark, source, folder):
 def test_a_row_with_a_null_counts_towards_repeated_ids(spark):
     members = spark.createDataFrame([("region", 1, "a"), ("region", 1, None)], "dim string, id int, name string")
     assert {(row.rule, row.value, row.row_count) for row in dictionary_violations(members).collect()} == {("null", "name", 1), ("id", "1", 2)}
+
+
+def test_loading_a_month_writes_only_that_month(spark, source, folder):
+    before = read_source(spark, source, "mart_orders")
+    new = mart.load_mart(spark, source, "2024-03-01", "2024-03-31", warehouse=folder)
+    assert written_months(spark, f"{folder}/mart_orders") == [dt.date(2024, 3, 1)]
+    after = read_source(spark, folder, "mart_orders")
+    assert after.exceptAll(before.unionByName(new)).count() == before.unionByName(new).exceptAll(after).count() == 0
+    mart.load_mart(spark, source, "2024-03-01", "2024-04-30", warehouse=folder)
+    april = before.where("order_date BETWEEN '2024-04-01' AND '2024-04-30'").count()
+    again = read_source(spark, folder, "mart_orders")
+    clean = read_source(spark, source, "order_history").where("order_date BETWEEN '2024-04-01' AND '2024-04-30'").count()
+    assert again.where("order_date BETWEEN '2024-04-01' AND '2024-04-30'").count() == april + clean
+
+
+def test_the_view_follows_later_loads(spark, source, folder):
+    mart.load_mart(spark, source, "2024-03-01", "2024-03-31", warehouse=folder)
+    view = "followed"
+    mart.mart_view(spark, source, view, warehouse=folder)
+    mart.load_mart(spark, source, "2024-05-01", "2024-05-31", warehouse=folder)
+    assert spark.table(view).exceptAll(read_source(spark, folder, "mart_orders")).count() == 0
+    assert spark.table(view).count() == read_source(spark, folder, "mart_orders").count()
+
+
+def test_streams_and_other_warehouses_read_all_months_of_a_layer(spark, source, folder):
+    mart.load_mart(spark, source, "2024-03-01", "2024-03-31", warehouse=f"{folder}/one")
+    rows = read_source(spark, f"{folder}/one", "mart_orders").where("order_date IS NOT NULL").count()
+    assert jobs.stream_dq_counts(spark, f"{folder}/one").agg(F.sum("rows_count")).first()[0] == rows
+    mart.load_mart_replace_range(spark, f"{folder}/one", "2024-05-01", "2024-05-31", warehouse=f"{folder}/two")
+    spring = "order_date BETWEEN '2024-03-01' AND '2024-03-31'"
+    assert read_source(spark, f"{folder}/two", "mart_orders").where(spring).count() == read_source(spark, f"{folder}/one", "mart_orders").where(spring).count()
+
+
+def test_months_left_by_a_stopped_full_write_do_not_count(spark, source, folder):
+    left = read_source(spark, source, "mart_orders").limit(1)
+    left.write.parquet(f"{folder}/mart_orders/order_month=2024-01-01")
+    before = read_source(spark, source, "mart_orders").where("order_date < '2024-02-01'").count()
+    mart.load_mart(spark, source, "2024-03-01", "2024-03-31", warehouse=folder)
+    assert read_source(spark, folder, "mart_orders").where("order_date < '2024-02-01'").count() == before
+
+
+def test_repairs_rewrite_only_months_with_repeats(spark, source, folder):
+    wh = Warehouse(spark, folder, source)
+    repaired = mart.repair_mart_duplicates(spark, source, warehouse=wh)
+    assert repaired.count() == repaired.distinct().count() == read_source(spark, source, "mart_orders").distinct().count()
+    months = len(written_months(spark, wh.path("mart_orders")))
+    assert 0 < months
+    mart.repair_mart_duplicates(spark, source, warehouse=wh)
+    assert len(written_months(spark, wh.path("mart_orders"))) == months
