@@ -9,6 +9,7 @@ A `StreamRun` (warehouse + input folder) identifies one stream; running it again
 from __future__ import annotations
 
 import dataclasses
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from ordermart import schemas
 from ordermart.functions import rules
-from ordermart.operators import cleanse, dimensions, quality
+from ordermart.operators import cleanse, dimensions, mart, quality
 from ordermart.operators.keys import number_within
 from ordermart.operators.reports import arrival_lag
 from ordermart.plans.cleaning import over_long
@@ -91,11 +92,16 @@ def _start(df: DataFrame, run: StreamRun, name: str, handler=None, mode: str = "
 
 
 def run_stage(run: StreamRun) -> None:
+    """Stage what has arrived; `raw_orders_stream_batches` gets the rows and seconds of each batch."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         flagged = batch.withColumn("_long", over_long()).persist()
         try:
             sinks.write_batch(flagged.where(~F.col("_long")).drop("_long"), run.sink("raw_orders_stream"), batch_id)
             sinks.write_batch(flagged.where("_long").drop("_long"), run.sink("raw_orders_stream_quarantine"), batch_id)
+            measured = [(flagged.count(), time.monotonic() - started)]
+            sinks.write_batch(batch.sparkSession.createDataFrame(measured, "rows_read bigint, seconds double"), run.sink("raw_orders_stream_batches"), batch_id)
         finally:
             flagged.unpersist()
 
@@ -112,6 +118,12 @@ def stream_stage_raw_orders(spark: SparkSession, source_dir: str, warehouse=None
 # ------------------------------------------------------------------ cleaning
 
 
+def lowest_seq(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The row of each order id with the lowest `ingest_seq`, the first of `columns`."""
+    content = [c for c in columns if c != "order_id"]
+    return rows.groupBy("order_id").agg(F.min(F.struct(*content)).alias("b")).select("order_id", "b.*")
+
+
 def run_clean(run: StreamRun) -> None:
     """Keep the lowest-ingest_seq valid row per order id in Spark's state store; rejects to a sink.
 
@@ -122,8 +134,7 @@ def run_clean(run: StreamRun) -> None:
     rejects = parsed.where(F.col("reason").isNotNull()).select(*schemas.RAW_ORDERS.fieldNames(), "reason")
     _start(rejects, run, "clean_rejects", lambda b, i: sinks.write_batch(b, run.sink("stream_rejects"), i))
     valid = parsed.where(F.col("reason").isNull()).select(*rules.typed_columns())
-    content = [c for c in CLEAN_STATE.fieldNames() if c != "order_id"]
-    best = valid.groupBy("order_id").agg(F.min(F.struct(*content)).alias("b")).select("order_id", "b.*")
+    best = lowest_seq(valid, CLEAN_STATE.fieldNames())
     _start(best, run, "clean_state", lambda b, i: sinks.write_batch(b, run.sink("stream_clean_changes"), i), "update")
 
 
@@ -223,36 +234,35 @@ def stream_dq_counts(spark: SparkSession, source_dir: str, warehouse=None, strea
 # ------------------------------------------------------------------ dictionaries
 
 
-def run_members(run: StreamRun) -> None:
-    """Append each micro-batch's unseen values, numbered by first appearance (lowest ingest_seq).
+def add_members(wh: Warehouse, batch: DataFrame) -> None:
+    """Append a micro-batch's unseen values, numbered by first appearance (lowest ingest_seq).
 
     A replayed batch finds its values already present and adds nothing.
     """
-    wh = run.warehouse
+    valid = cleanse.valid_orders(batch)
+    pairs = []
+    for dim in dimensions.ALL_DIMS:
+        value = F.col(dim).cast("string") if dim == "quantity" else F.col(dim)
+        pairs.append(F.struct(F.lit(dim).alias("dim"), value.alias("name")))
+    seen = (
+        valid.select("ingest_seq", F.explode(F.array(*pairs)).alias("p"))
+        .groupBy("p.dim", "p.name")
+        .agg(F.min("ingest_seq").alias("first_seq"))
+    )
+    members = wh.read("known_members")
+    new = seen.join(members.select("dim", "name"), ["dim", "name"], "left_anti")
+    if not new.take(1):
+        return
+    numbered = number_within(new, "dim", ["first_seq", "name"], "rank")
+    top = members.groupBy("dim").agg(F.max("id").alias("top"))
+    rows = numbered.join(F.broadcast(top), "dim", "left").select(
+        "dim", (F.coalesce("top", F.lit(0)) + F.col("rank")).cast("int").alias("id"), "name"
+    )
+    wh.append("known_members", rows, count=False)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = cleanse.valid_orders(batch)
-        pairs = []
-        for dim in dimensions.ALL_DIMS:
-            value = F.col(dim).cast("string") if dim == "quantity" else F.col(dim)
-            pairs.append(F.struct(F.lit(dim).alias("dim"), value.alias("name")))
-        seen = (
-            valid.select("ingest_seq", F.explode(F.array(*pairs)).alias("p"))
-            .groupBy("p.dim", "p.name")
-            .agg(F.min("ingest_seq").alias("first_seq"))
-        )
-        members = wh.read("known_members")
-        new = seen.join(members.select("dim", "name"), ["dim", "name"], "left_anti")
-        if not new.take(1):
-            return
-        numbered = number_within(new, "dim", ["first_seq", "name"], "rank")
-        top = members.groupBy("dim").agg(F.max("id").alias("top"))
-        rows = numbered.join(F.broadcast(top), "dim", "left").select(
-            "dim", (F.coalesce("top", F.lit(0)) + F.col("rank")).cast("int").alias("id"), "name"
-        )
-        wh.append("known_members", rows, count=False)
-
-    _start(run.raw(), run, "members", handle)
+
+def run_members(run: StreamRun) -> None:
+    _start(run.raw(), run, "members", lambda batch, batch_id: add_members(run.warehouse, batch))
 
 
 def stream_dictionary_members(spark: SparkSession, source_dir: str, warehouse=None, stream_input=None) -> DataFrame:
@@ -262,6 +272,43 @@ def stream_dictionary_members(spark: SparkSession, source_dir: str, warehouse=No
     return run.warehouse.read("known_members")
 
 
+# ------------------------------------------------------------------ mart
+
+MART_ROWS = T.StructType([T.StructField("ingest_seq", T.LongType(), True)] + schemas.MART_ORDERS.fields)
+
+
+def run_mart(run: StreamRun) -> None:
+    """Add each micro-batch's orders to the streamed mart, after the dictionary members they use.
+
+    A batch adds one row for each of its order ids and replaces its own rows when it is replayed.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        raw = batch.persist()
+        try:
+            add_members(run.warehouse, raw)
+            parsed = cleanse.parsed_raw(raw)
+            rejects = parsed.where(F.col("reason").isNotNull()).select(*schemas.RAW_ORDERS.fieldNames(), "reason")
+            sinks.write_batch(rejects, run.sink("mart_stream_rejects"), batch_id)
+            orders = lowest_seq(cleanse.valid_orders(raw), CLEAN_STATE.fieldNames())
+            rows = mart.attach_ids(orders, run.warehouse.read("known_members"), also=("ingest_seq",))
+            sinks.write_batch(rows, run.sink("mart_stream"), batch_id)
+        finally:
+            raw.unpersist()
+
+    _start(run.raw(), run, "mart", handle)
+
+
+def stream_refresh_mart(spark: SparkSession, source_dir: str, warehouse=None, stream_input=None) -> DataFrame:
+    """Keep a mart current from the raw stream; returns its row of each order id.
+
+    Of an order's valid rows the one with the lowest ingest_seq counts, whenever it arrives.
+    """
+    run = _run(spark, source_dir, warehouse, "stream_refresh_mart", stream_input)
+    run_mart(run)
+    return lowest_seq(sinks.read_batches(spark, run.sink("mart_stream"), MART_ROWS), MART_ROWS.fieldNames()).select(*schemas.MART_COLUMNS)
+
+
 # ------------------------------------------------------------------ bounded dedupe
 
 

@@ -94,3 +94,22 @@ def test_late_first_copies_and_distant_repeats_stay(spark, folder):
     _drop(spark, folder, "b", late)
     out = jobs.stream_dedupe_watermarked(spark, None, stream_input=run).collect()
     assert sorted(r["ingest_seq"] for r in out) == [1, 2, 3, 6]
+
+
+def test_streamed_mart_is_the_clean_stream_with_ids(spark, folder, data_root):
+    source = f"{data_root}/sf0.001"
+    clean = jobs.stream_clean_orders(spark, source)
+    whole = jobs.stream_refresh_mart(spark, source)
+    assert whole.select(*schemas.CLEAN_COLUMNS).exceptAll(clean).count() == 0 and whole.count() == clean.count() > 0
+    members = jobs.stream_dictionary_members(spark, source)
+    names = {(r["dim"], r["name"]): r["id"] for r in members.collect()}
+    for row in whole.collect():
+        assert all(row[id_col] == names[dim, str(row[column])] for dim, column, id_col in schemas.DIMENSIONS)
+
+
+def test_streamed_mart_takes_an_earlier_row_that_arrives_later(spark, folder):
+    _drop(spark, folder, "a", [raw_row(5, order_id="ORD000001", price="5.00"), raw_row(6, price="-1")])
+    jobs.stream_refresh_mart(spark, None, stream_input=_run(spark, folder))
+    _drop(spark, folder, "b", [raw_row(2, order_id="ORD000001", price="7.00", product_name="лампа")])
+    rows = jobs.stream_refresh_mart(spark, None, stream_input=_run(spark, folder)).collect()
+    assert [(r["order_id"], str(r["price"]), r["product_name_id"]) for r in rows] == [(1, "7.00", 2)]
