@@ -1,57 +1,75 @@
 """Removal of runs of lines that the corpus has already shown.
 
-Lines become integers, a document a sequence of them.  Prefix doubling orders the suffixes of all
-these sequences: the order by the first 2k lines follows from pairs of places in the order by k.
-Suffixes that agree in their first `min_lines` lines are an interval of the suffix array whose
-common prefixes are at least that long.  The earliest of an interval stays; the lines under the
-others go.  Intervals that overlap in a document join up, so each repeated run goes in its longest
-form.
-
-A suffix whose prefix occurs once drops out for good, so from the first step on only repeated lines
-are shuffled.  An interval that many documents share is summed up before it is shuffled.
+A run is any number of lines in a row, down to a single one, that stands earlier in the corpus and has
+enough words.  Only lines with words are compared; blank lines go with the line above them.
+
+A line lies in such a run exactly if it lies in a shortest one: a run that would have too few words
+without its first line or without its last.  As every line has a word, these are at most `min_words`
+lines long and there are about as many as lines, so the runs need no search for their full length:
+of equal shortest runs the earliest stays, the lines under the others go, and what goes joins up to
+the longest repeated runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.naming import hash_pair, named_pairs
+from ordermart.llm.mixing import WORD
+from ordermart.llm.naming import hash_pair
 from ordermart.operators.keys import ensure_checkpoint_dir
 
 
-def repeated(suffixes: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) that begin more than one suffix."""
-    return suffixes.groupBy("a", "b").count().where("count > 1").drop("count")
+def shortest_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """`texts` with `run` for `text`: a row for each run that has `min_words` words only with its first or its last line.
+
+    A run has the numbers of its first line, `i`, and of the next line with words after it, `end`, and
+    128 bits of its lines, `a` and `b`.
+    """
+    others = [name for name in texts.columns if name != "text"]
+
+    def line(text: Column, i: Column) -> Column:
+        names = hash_pair(text, 0)
+        return F.struct(i.alias("i"), names["a"].alias("a"), names["b"].alias("b"), F.regexp_count(text, F.lit(WORD)).alias("words"))
+
+    def ended(this: Column, after: Column) -> Column:
+        words = [this["words"].alias(name) for name in ("words", "first", "last")]
+        return F.struct(this["i"].alias("i"), F.coalesce(after["i"], "n_lines").alias("end"), this["a"].alias("a"), this["b"].alias("b"), *words)
+
+    def longer(run: Column, after: Column) -> Column:
+        names = [F.xxhash64(run[name], after[name]).alias(name) for name in ("a", "b")]
+        return F.struct(run["i"].alias("i"), after["end"].alias("end"), *names, (run["words"] + after["words"]).alias("words"), run["first"].alias("first"), after["words"].alias("last"))
+
+    after = lambda name, n: F.slice(name, F.lit(n + 1), F.size(name))
+    worded = F.filter(F.transform("split", line), lambda line: line["words"] > 0)
+    runs = texts.select(*others, F.split("text", "\n").alias("split")).select(*others, F.size("split").alias("n_lines"), worded.alias("lines"))
+    runs = runs.withColumn("lines", F.zip_with("lines", after("lines", 1), ended)).withColumn("runs1", F.col("lines"))
+    for n in range(1, min_words):
+        enough = F.greatest(F.size("lines") - n, F.lit(0))
+        runs = runs.withColumn(f"runs{n + 1}", F.zip_with(F.slice(f"runs{n}", F.lit(1), enough), after("lines", n), longer))
+    short = lambda run: (run["words"] >= min_words) & (run["words"] - F.greatest(run["first"], run["last"]) < min_words)
+    found = F.concat(*[F.filter(f"runs{n}", short) for n in range(1, min_words + 1)])
+    return runs.select(*others, F.explode(found).alias("run")).select(*others, "run.i", "run.end", "run.a", "run.b")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Each document without the runs of `min_lines` or more lines that stand earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
+    """Each document without the runs of lines with `min_words` or more words that stand earlier in the corpus.
 
     Reads `doc_id` and `text`; returns `doc_id`, `n_lines`, `n_removed` and `text`, with one row for
     each row of `docs`.  Earlier means a smaller id, or further up in the same text; texts that share
     an id, or have none, follow each other by checksum, those without an id last.  A row repeated
-    exactly is one document and gets the same result.  A NULL text stays NULL and has no lines; an
-    empty one has a single empty line.
+    exactly is one document and gets the same result.  Lines without words are not compared: they go
+    if the line above them goes.  A NULL text stays NULL and has no lines; an empty one has a single
+    empty line.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    lines = F.transform(F.split("text", "\n"), lambda line: hash_pair(line, 0))
-    place = [F.col("doc_id").isNull().alias("last"), "doc_id", "key"]
-    suffixes = docs.where("text IS NOT NULL").select(*place, F.posexplode(lines).alias("i", "line"))
-    suffixes = suffixes.select("last", "doc_id", "key", "i", "line.a", "line.b").distinct().checkpoint()
-    width = 1
-    while width < min_lines:
-        names = named_pairs(repeated(suffixes))
-        ranked = suffixes.join(names, ["a", "b"]).drop("a", "b")
-        step = min(width, min_lines - width)
-        ahead = Window.partitionBy("last", "doc_id", "key").orderBy("i").rangeBetween(step, step)
-        suffixes = ranked.withColumn("b", F.max("name").over(ahead)).withColumnRenamed("name", "a").where("b IS NOT NULL").checkpoint()
-        width += step
+    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "text")
+    runs = shortest_runs(texts, min_words).checkpoint()
     at = F.struct("last", "doc_id", "key", "i")
-    first = suffixes.groupBy("a", "b").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = suffixes.join(first, ["a", "b"]).where(at != F.col("first"))
-    gone = later.select("doc_id", "key", F.explode(F.sequence("i", F.col("i") + (min_lines - 1))).alias("i"))
+    first = runs.groupBy("a", "b").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    later = runs.join(first, ["a", "b"]).where(at != F.col("first"))
+    gone = later.select("doc_id", "key", F.explode(F.sequence("i", F.col("end") - 1)).alias("i"))
     gone = gone.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("i")).alias("gone"))
     # '0' for each line that stays, '1' for each that goes, up to the last one that goes
     gap = lambda this, before: F.concat(F.repeat(F.lit("0"), this - before - 1), F.lit("1"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -118,6 +119,28 @@ def test_repeated_lines(docs):
     assert found[0].n_removed == 0 and found[1].text == f"{SHARED} four five" and found[7].text is None
 
 
+def test_repeated_runs_of_any_length(spark):
+    # Lines made up for the test; they have no, one, two or many words.
+    choice = random.Random(5)
+    known = ["", " ", "a", "b", "c d", "e f", "one two three", " ".join(f"w{i}" for i in range(168))]
+    texts = ["\n".join(choice.choices(known, k=choice.randrange(1, 9))) for _ in range(60)]
+    seen, expected = set(), []
+    for text in texts:
+        split = text.split("\n")
+        worded = [i for i, line in enumerate(split) if line.split()]
+        gone = set()
+        for a in range(len(worded)):
+            for b in range(a + 1, len(worded) + 1):
+                run = tuple(split[i] for i in worded[a:b])
+                earlier = any(run == tuple(split[i] for i in worded[c : c + b - a]) for c in range(a))
+                if (run in seen or earlier) and len(" ".join(run).split()) >= 3:
+                    gone |= set(range(worded[a], [*worded, len(split)][b]))
+        seen |= {tuple(split[i] for i in worded[a:b]) for a in range(len(worded)) for b in range(a + 1, len(worded) + 1)}
+        expected.append(("\n".join(line for i, line in enumerate(split) if i not in gone), len(gone)))
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(row.text, row.n_removed) for row in found] == expected
+
+
 def test_exact_copies(docs):
     rows = exact.exact_duplicates(docs).collect()
     groups = defaultdict(list)
