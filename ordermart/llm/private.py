@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 # Characters before and after a span in which its context words are looked for.
 NEARBY = 40
+# Characters of an account number, and the countries that use so many.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
 
@@ -43,12 +51,26 @@ def passes_mod_97(value: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), add) == 1
 
 
+def account_pattern() -> str:
+    """Account numbers as long as their country has them, in one piece or in groups of four.
+
+    So a word or another number behind one is never taken for a part of it.
+    """
+
+    def rest(length: int) -> str:
+        groups, last = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{last}}}" if last else "")
+
+    each = [f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, countries in ACCOUNT_LENGTHS.items()]
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(each)})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True), 0.9, "mail|contact|write"),
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda v: v.rlike(rf"^{_BYTE}(\.{_BYTE}){{3}}$"), 0.7, "address|server|host|login"),
     Kind("card", "[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++", lambda v: F.length(digits(v)).between(16, 19) & F.call_function("luhn_check", digits(v)), 0.8, "card|credit|debit|visa|pay"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(8, 15), 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", passes_mod_97, 0.9, "account|iban|bank|transfer"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", account_pattern(), passes_mod_97, 0.9, "account|iban|bank|transfer"),
     Kind("ssn", "[0-9]-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.3, "ssn|social|security|tax"),
 )
 # The kinds whose confirmed spans count whatever stands around them.
@@ -95,7 +117,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 
     Reads `doc_id` and `text`; one row for each row of `docs`.  Spans are in code points, by kind in
     the order of `KINDS` and then by start; a NULL text has none.  A match that its checksum or
-    length rules out is dropped whole.  Account numbers need a valid checksum, social security
+    length rules out is dropped whole.  Account numbers need their country's length and a valid checksum, social security
     numbers a word nearby that speaks of them.
     """
     text = F.coalesce("text", F.lit(""))

@@ -64,6 +64,14 @@ def test_private_data(spark):
     assert found[1].spans == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The usual example numbers, with text made up around them.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"]
+    text = f"account {numbers[0]} BIC CAIXESBB, {numbers[1]} SWIFT, {numbers[2]} {numbers[3]} 2024 and {numbers[1]}X"
+    found = private.find_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert [text[span.start : span.end] for span in found if span.kind == "iban"] == numbers
+
+
 def test_mix_hits_its_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     taken = defaultdict(int)
