@@ -41,7 +41,8 @@ def targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
 
 def fit(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their sizes add up to the budget or just below."""
-    taken = counts * budget // max(int(sizes @ counts), 1)
+    total = max(int(sizes @ counts), 1)
+    taken = np.array([n * budget // total for n in counts.tolist()], np.int64)  # the products can exceed 64 bits
     left = budget - int(sizes @ taken)
     order = np.argsort(-sizes)
     for i in order:

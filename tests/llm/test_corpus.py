@@ -89,6 +89,16 @@ def test_knapsack_fits_exactly():
     assert int(sizes @ mixing.fit(sizes, counts, 7 * 3 + 11 + 13 * 2)) == 58
 
 
+def test_large_sources_keep_their_shares():
+    import numpy as np
+
+    sizes, counts = np.array([500, 1000]), np.array([10**8, 10**8])
+    budget = 10**11
+    taken = mixing.fit(sizes, counts, budget)
+    assert int(sizes @ taken) == budget
+    assert taken / counts == pytest.approx([2 / 3, 2 / 3], abs=1e-3)
+
+
 def test_near_duplicates(docs):
     found = {row.doc_id: row for row in simhash.near_duplicates(docs).collect()}
     assert found[4].component_id == 3 == found[None].component_id
