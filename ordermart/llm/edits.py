@@ -25,8 +25,11 @@ from ordermart.llm.text import slices, text_buffer
 from ordermart.operators.keys import ensure_checkpoint_dir
 
 BITS = 256
-BANDS = 10
+# Of pairs that differ in 25 bits, 32 bands of 20 bits find 98 %.
+BANDS = 32
 BAND_BITS = 20
+# Up to so many fingerprints that share a band are compared by their first 64 bits before the rest is fetched.
+COMPARED = 256
 SLICE_BYTES = 16 << 20
 # Characters fall into 63 classes; class 63 ends a text, and no walk moves on from it.
 END = 63
@@ -112,16 +115,56 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(F.lit(0.0), 1 - differing * 2 / F.lit(float(BITS)))
 
 
+def whole_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of rows sorted by their first, `band`, as rows of arrays that hold all rows of each of their bands."""
+    rest = None
+    for batch in batches:
+        rows = np.stack([column.to_numpy() for column in batch.columns])
+        rows = rows if rest is None else np.concatenate([rest, rows], 1)
+        new = np.flatnonzero(np.diff(rows[0])) + 1
+        cut = new[-1] if new.size else 0  # the last band may go on in the next batch
+        yield rows[:, :cut]
+        rest = rows[:, cut:]
+    if rest is not None:
+        yield rest
+
+
+def may_be_near(bands: np.ndarray, parts: np.ndarray, most: int) -> np.ndarray:
+    """Whether another row of the same band differs in at most `most` of these 64 bits, or there are too many to compare."""
+    sizes = np.unique(bands, return_inverse=True, return_counts=True)
+    found = sizes[2][sizes[1]] > COMPARED
+    left, step = np.flatnonzero(~found), 1
+    while (left := left[left + step < bands.size]).size:
+        left = left[bands[left] == bands[left + step]]
+        near = left[np.bitwise_count(parts[left] ^ parts[left + step]) <= most]
+        found[near] = found[near + step] = True
+        step += 1
+    return found
+
+
+def star_links(bits: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Links from the first fingerprint (row) of each group to its others."""
+    links, left = [], np.arange(len(bits))
+    while left.size:
+        head, left = int(left[0]), left[1:]
+        near = np.bitwise_count(bits[left] ^ bits[head]).sum(1) <= most
+        links += [(head, other) for other in left[near].tolist()]
+        left = left[~near]
+    return links
+
+
 def near_groups(found: DataFrame, least: float = 0.8) -> DataFrame:
     """Groups of documents whose fingerprints are at least `least` alike.
 
     Reads `doc_id` and `fingerprint`; returns both and `near_id`, the smallest id of the group, with
-    one row for each row of `found`.  Each sample of bits links a fingerprint to the first one near
-    it with the same sample, so a large group is a star and not all its pairs.
+    one row for each row of `found`.  Fingerprints are compared where they share a sample of bits, a
+    band.  Bands travel with 64 bits of the fingerprint; the whole follows only where those leave a
+    near one possible.  In each band a group gives links to its first member and not all its pairs.
     """
     ensure_checkpoint_dir(found.sparkSession)
     nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     chosen = np.random.default_rng(_SEED + 2).permuted(np.tile(np.arange(BITS), (BANDS, 1)), axis=1)[:, :BAND_BITS].tolist()
+    most = int((1 - least) * BITS / 2)
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,35 +172,26 @@ def near_groups(found: DataFrame, least: float = 0.8) -> DataFrame:
             bits = np.unpackbits(rows.view(np.uint8), axis=1).astype(np.int64)
             for number, picked in enumerate(chosen):
                 bands = bits[:, picked] @ (1 << np.arange(BAND_BITS)) + (number << BAND_BITS)
-                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("fingerprint"), pa.array(bands)], ["node", "fingerprint", "band"])
+                yield pa.RecordBatch.from_arrays([pa.array(bands), batch.column("node"), pa.array(rows[:, 0])], ["band", "node", "part"])
 
-    keyed = nodes.select("node", "fingerprint").mapInArrow(band, "node long, fingerprint array<long>, band long")
-    most = int((1 - least) * BITS / 2)
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bands, names, parts in whole_bands(batches):
+            kept = may_be_near(bands, parts.view(np.uint64), most)
+            yield pa.RecordBatch.from_arrays([pa.array(bands[kept]), pa.array(names[kept])], ["band", "node"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, heads = None, []
-        for batch in batches:
-            bands, names = batch.column("band").to_numpy(), batch.column("node").to_numpy()
-            rows = np.asarray(batch.column("fingerprint").flatten()).reshape(-1, BITS // 64)
-            links = []
-            edges = np.flatnonzero(np.diff(bands, prepend=bands[0] - 1 if bands.size else 0))
-            for a, b in zip(edges, [*edges[1:], bands.size]):
-                if bands[a] != key:
-                    key, heads = bands[a], []
-                left = np.arange(a, b)
-                for head, name in heads:
-                    near = np.bitwise_count(rows[left] ^ head).sum(1) <= most
-                    links += [(name, other) for other in names[left[near]]]
-                    left = left[~near]
-                while left.size:
-                    heads.append((rows[left[0]], names[left[0]]))
-                    near = np.bitwise_count(rows[left] ^ rows[left[0]]).sum(1) <= most
-                    links += [(names[left[0]], other) for other in names[left[near]][1:]]
-                    left = left[~near]
-            one, other = np.array(links, np.int64).reshape(-1, 2).T
+        for bands, names, *parts in whole_bands(batches):
+            bits = np.stack(parts, 1).view(np.uint64)
+            edges = np.flatnonzero(np.diff(bands)) + 1
+            links = [(a + one, a + other) for a, b in zip([0, *edges.tolist()], [*edges.tolist(), bands.size]) for one, other in star_links(bits[a:b], most)]
+            one, other = names[np.array(links, np.int64).reshape(-1, 2)].T
             yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other)], ["a", "b"])
 
-    links = keyed.repartition("band").sortWithinPartitions("band", "node").mapInArrow(run, "a long, b long")
+    keyed = nodes.select("node", "fingerprint").mapInArrow(band, "band long, node long, part long")
+    meeting = keyed.repartition("band").sortWithinPartitions("band").mapInArrow(candidates, "band long, node long")
+    whole = nodes.select("node", *[F.col("fingerprint")[i].alias(f"part{i}") for i in range(BITS // 64)])
+    compared = meeting.join(whole, "node").select("band", "node", *whole.columns[1:])
+    links = compared.repartition("band").sortWithinPartitions("band", "node").mapInArrow(run, "a long, b long")
     rooted = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("near_id")), "root").select("fingerprint", "near_id")
     return found.select("doc_id", "fingerprint").join(named, "fingerprint")

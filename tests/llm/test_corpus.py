@@ -132,6 +132,20 @@ def test_fingerprints_follow_edits(spark):
     assert {row.doc_id: row.near_id for row in edits.near_groups(found).collect()}[4] == 1
 
 
+def test_near_fingerprints_are_found(spark):
+    import numpy as np
+
+    # Fingerprints made up for the test: pairs that differ in 25 of 256 bits, as many as near ones may.
+    rng = np.random.default_rng(3)
+    bits = rng.integers(0, 2, (1000, 256), np.uint8)
+    flips = rng.permuted(np.tile(np.arange(256) < 25, (1000, 1)), axis=1)
+    rows = np.packbits(np.concatenate([bits, bits ^ flips]), axis=1).view(np.int64).tolist()
+    found = edits.near_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id long, fingerprint array<long>")).collect()
+    groups = {row.doc_id: row.near_id for row in found}
+    assert all(groups[i] == i for i in range(1000))
+    assert sum(groups[1000 + i] == i for i in range(1000)) >= 960
+
+
 def test_repeated_lines(docs):
     found = {row.doc_id: row for row in lines.remove_repeated_lines(docs).collect()}
     assert found[0].n_removed == 0 and found[1].text == f"{SHARED} four five" and found[7].text is None
