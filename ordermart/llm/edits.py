@@ -143,13 +143,17 @@ def may_be_near(bands: np.ndarray, parts: np.ndarray, most: int) -> np.ndarray:
 
 
 def star_links(bits: np.ndarray, most: int) -> list[tuple[int, int]]:
-    """Links from the first fingerprint (row) of each group to its others."""
+    """Links from the first fingerprint (row) of each group to its others: all that a chain of near ones reaches."""
     links, left = [], np.arange(len(bits))
     while left.size:
         head, left = int(left[0]), left[1:]
-        near = np.bitwise_count(bits[left] ^ bits[head]).sum(1) <= most
-        links += [(head, other) for other in left[near].tolist()]
-        left = left[~near]
+        reached = [head]
+        while reached and left.size:
+            near = np.bitwise_count(bits[left] ^ bits[reached.pop()]).sum(1) <= most
+            new = left[near].tolist()
+            links += [(head, other) for other in new]
+            reached += new
+            left = left[~near]
     return links
 
 

@@ -146,6 +146,14 @@ def test_near_fingerprints_are_found(spark):
     assert sum(groups[1000 + i] == i for i in range(1000)) >= 960
 
 
+def test_chains_of_near_fingerprints_are_one_group():
+    import numpy as np
+
+    # Made-up fingerprints: each differs from the one before in 20 bits, and the last from all others.
+    bits = np.array([np.arange(256) < n for n in (0, 40, 20, 60, 200)], np.uint8)
+    assert sorted(edits.star_links(np.packbits(bits, axis=1).view(np.uint64), 25)) == [(0, 1), (0, 2), (0, 3)]
+
+
 def test_repeated_lines(docs):
     found = {row.doc_id: row for row in lines.remove_repeated_lines(docs).collect()}
     assert found[0].n_removed == 0 and found[1].text == f"{SHARED} four five" and found[7].text is None
