@@ -143,6 +143,12 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_in_a_language(docs: DataFrame) -> DataFrame:
-    """`docs` without those in no language; their labels train the model."""
-    found = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("read id"))
+    """`docs` without those in no language; their labels train the model.
+
+    If there are no labels to learn from, every text with a letter stays.
+    """
+    model = train(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("read id"))
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("read id")), "left_semi")

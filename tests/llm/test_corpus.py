@@ -122,6 +122,12 @@ def test_languages(docs):
     assert found[3] == "en" and found[5] == "fr" and found[6] == found[7] == found[8] == "und"
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "été", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(row.doc_id for row in language.documents_in_a_language(unlabelled).collect()) == [1, 4]
+
+
 def test_fingerprints_follow_edits(spark):
     text = " ".join(re.sub("[0-9]", lambda d: "abcdefghij"[int(d[0])], str(i * i)) for i in range(400))
     frame = spark.createDataFrame([(1, text), (2, text[:500] + "new" + text[500:]), (3, text[::-1]), (4, text), (5, None)], "doc_id int, text string")
