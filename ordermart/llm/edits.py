@@ -31,6 +31,7 @@ BAND_BITS = 20
 # Up to so many fingerprints that share a band are compared by their first 64 bits before the rest is fetched.
 COMPARED = 256
 SLICE_BYTES = 16 << 20
+PIECE_BYTES = 1 << 20
 # Characters fall into 63 classes; class 63 ends a text, and no walk moves on from it.
 END = 63
 WALK_BYTES = 1 << 25
@@ -79,16 +80,24 @@ def walk_prints(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return bits
 
 
-def prints(column: pa.Array) -> np.ndarray:
-    """Fingerprints of a column of texts, each as `BITS` / 64 longs."""
+def character_classes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all characters, with an `END` after every text, and each text's number of characters."""
     data, offsets = text_buffer(column)
     firsts = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[offsets]  # characters before each text
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     lengths = np.diff(firsts)
-    starts = firsts[:-1] + np.arange(lengths.size)
     classes = np.full(points.size + lengths.size, END, np.uint8)
     classes[np.arange(points.size) + np.repeat(np.arange(lengths.size), lengths)] = points * np.uint32(0x9E3779B1) % 63
-    return np.packbits(walk_prints(classes.astype(np.uint64), starts, lengths), axis=1).view(np.int64)
+    return classes, lengths
+
+
+def prints(column: pa.Array) -> np.ndarray:
+    """Fingerprints of a column of texts, each as `BITS` / 64 longs."""
+    # characters are classed in small pieces, as that takes many times the memory of the classes
+    pieces = [character_classes(piece.column(0)) for piece in slices(pa.record_batch([column], ["text"]), "text", PIECE_BYTES)]
+    classes, lengths = (np.concatenate(arrays) for arrays in zip(*pieces))
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    return np.packbits(walk_prints(classes, starts, lengths), axis=1).view(np.int64)
 
 
 def edit_fingerprints(frame: DataFrame, columns: list[str]) -> DataFrame:
@@ -160,8 +169,8 @@ def star_links(bits: np.ndarray, most: int) -> list[tuple[int, int]]:
 def near_groups(found: DataFrame, least: float = 0.8) -> DataFrame:
     """Groups of documents whose fingerprints are at least `least` alike.
 
-    Reads `doc_id` and `fingerprint`; returns both and `near_id`, the smallest id of the group, with
-    one row for each row of `found`.  Fingerprints are compared where they share a sample of bits, a
+    Reads `doc_id` and `fingerprint`; returns `found` with `near_id`, the smallest id of the group, and
+    one row for each of its rows.  A group without any id has none.  Fingerprints are compared where they share a sample of bits, a
     band.  Bands travel with 64 bits of the fingerprint; the whole follows only where those leave a
     near one possible.  In each band a group gives links to its first member and not all its pairs.
     """
@@ -198,4 +207,4 @@ def near_groups(found: DataFrame, least: float = 0.8) -> DataFrame:
     links = compared.repartition("band").sortWithinPartitions("band", "node").mapInArrow(run, "a long, b long")
     rooted = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("near_id")), "root").select("fingerprint", "near_id")
-    return found.select("doc_id", "fingerprint").join(named, "fingerprint")
+    return found.join(named, "fingerprint")
