@@ -332,8 +332,7 @@ class Warehouse:
 
         Rows outside the range, and rows with a NULL date, stay as they are (repeats too).
         `new_rows` must lie inside the range.  Only the months the range touches are read
-        and rewritten; a touched month left without rows is overwritten with an empty file
-        set.  Returns the number of new rows written.  A reversed range changes nothing.
+        and rewritten; a touched month left without rows becomes an empty folder. Returns the number of new rows written.  A reversed range changes nothing.
         """
         start, end = as_date(start), as_date(end)
         if start > end:
@@ -343,15 +342,24 @@ class Warehouse:
         months = month_starts(start, end)
         kept = self.read(name, months=months).where(~F.col("order_date").between(F.lit(start), F.lit(end)))
         filled = self.write_months(name, kept.unionByName(counted))
-        empty = self.spark.createDataFrame([], schemas.TABLES[name])
         for m in months:
             if m not in filled:
-                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{MONTH}={m.isoformat()}")
+                self._empty_month(name, m)
         rows = int(obs.get["rows"])
         log.info("replaced %s..%s of %s with %d rows", start, end, self.path(name), rows)
         return rows
 
 
+    def _empty_month(self, name: str, month: dt.date) -> None:
+        """Leave a month of a monthly table without rows; only one that has files needs a Spark job."""
+        path = f"{self.path(name)}/{MONTH}={month.isoformat()}"
+        files, hpath = on_file_system(self.spark, path)
+        if not files.exists(hpath):
+            files.mkdirs(hpath)  # the folder alone says that this month is not the source's any more
+        elif len(files.listStatus(hpath)):
+            self.spark.createDataFrame([], schemas.TABLES[name]).write.mode("overwrite").parquet(path)
+
+
 def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
     """First days of every month that the inclusive range [start, end] touches."""
     out = []

@@ -8,6 +8,7 @@ from helpers import clean_row, raw_frame, raw_row, write_source
 from ordermart import schemas
 from ordermart.operators import cleanse, dimensions
 from ordermart.plans import cleaning, dictionaries, refresh
+from ordermart.sources.tables import Warehouse
 
 
 def test_typing_errors_are_mended(spark):
@@ -49,7 +50,7 @@ def test_a_value_that_cannot_be_converted_stops_its_month(spark, folder, bad):
     source = write_source(spark, folder, raw_orders=raw, order_history=old)
     found = cleaning.clean_orders_strict(spark, source, "2024-03", "2024-05", warehouse=f"{folder}/wh").orderBy("order_month").collect()
     assert [tuple(r)[1:] for r in found] == [("failed", 2, 1, 1), ("loaded", 1, 0, 1), ("loaded", 0, 0, 0)]
-    kept = spark.read.parquet(f"{folder}/wh/order_history").select("order_id").collect()
+    kept = Warehouse(spark, f"{folder}/wh", source).read("order_history").select("order_id").collect()
     assert sorted(r[0] for r in kept) == [3, 90]
 
 
