@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas
-from ordermart.operators import cleanse, reports
+from ordermart.operators import cleanse, reports, sequence
 from ordermart.sources.tables import Warehouse, month_end, month_starts, parse_month, read_source
 
 log = logging.getLogger(__name__)
@@ -206,6 +206,20 @@ def recover_typo_orders(spark: SparkSession, source_dir: str, warehouse=None) ->
     return wh.read("recovered_orders")
 
 
+def restore_overwritten_orders(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Give orders that arrived under another order's number their own number back; returns them.
+
+    Writes them to `restored_orders` and rebuilds the clean table with their own numbers, so that cleaning
+    no longer loses them as repeats.  The raw rows stay as they are.
+    """
+    wh = Warehouse.resolve(spark, source_dir, warehouse, "restore_overwritten_orders")
+    raw = wh.read("raw_orders")
+    wh.overwrite("restored_orders", sequence.restored_orders(raw))
+    restored = wh.read("restored_orders")
+    wh.overwrite("order_history", sequence.clean_rows_with(raw, restored))
+    return restored
+
+
 def order_version_history(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Write every version of every valid order to `order_versions`; returns them."""
     wh = Warehouse.resolve(spark, source_dir, warehouse, "order_version_history")
