@@ -157,14 +157,18 @@ def _folded(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name.lower()), na_action="ignore")
 
 
+def folded(c: Column) -> Column:
+    """The text in lower case and composed Unicode form, without white space at its ends."""
+    return _folded(F.regexp_replace(c, r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", ""))
+
+
 def spelling_groups(members: DataFrame) -> DataFrame:
     """Text members (dim, id, name) with the member that all spellings of their name share.
 
     Spellings differ in case, white space at the ends or Unicode form; `kept_id` and `kept_name` are
     those of the lowest id.
     """
-    trimmed = F.regexp_replace("name", r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", "")
-    texts = members.where(F.col("dim").isin(TEXT_DIMS)).select("dim", "id", "name").distinct().withColumn("folded", _folded(trimmed))
+    texts = members.where(F.col("dim").isin(TEXT_DIMS)).select("dim", "id", "name").distinct().withColumn("folded", folded(F.col("name")))
     kept = texts.groupBy("dim", "folded").agg(F.min(F.struct("id", "name")).alias("kept"))
     return texts.join(kept, ["dim", "folded"]).select("dim", "id", "name", F.col("kept.id").alias("kept_id"), F.col("kept.name").alias("kept_name"))
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.operators import mart, quality
-from ordermart.sources.tables import MONTH, Warehouse, read_source, source_below, source_path, written_months
+from ordermart.operators import mart, quality, summaries
+from ordermart.operators.keys import ensure_checkpoint_dir
+from ordermart.sources.tables import MONTH, Warehouse, parse_month, read_source, source_below, source_path, written_months
 
 
 def period_mart_rows(wh: Warehouse, start, end) -> DataFrame:
@@ -100,3 +101,42 @@ def repair_mart_duplicates(spark: SparkSession, source_dir: str, warehouse=None)
 def check_mart_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart ids that point to no member of their dictionary."""
     return mart.orphan_ids(read_source(spark, source_dir, "mart_orders"), read_source(spark, source_dir, "known_members"))
+
+
+QUARTERS = [(f"{year}-{first:02d}", f"{year}-{first + 2:02d}") for year in (2023, 2024) for first in (1, 4, 7, 10)]
+
+
+def renew_summaries(wh: Warehouse) -> list | None:
+    """Renew the monthly summaries of months loaded since theirs were made; returns these months, None for all.
+
+    Summaries carry the time at which their month, or the source that still has it, was last written.
+    """
+    versions, source = wh.month_versions("mart_orders")
+    known = {}
+    if wh.has("month_summaries"):
+        known = {r["order_month"]: r["version"] for r in wh.read("month_summaries", summaries.SCHEMA).select("order_month", "version").collect()}
+    renewed = [month for month, version in versions.items() if month is not None and known.get(month) != version]
+    if not known or any(version != source for month, version in known.items() if month not in versions):
+        renewed = None
+    if renewed == []:
+        return renewed
+    written = wh.spark.createDataFrame([*versions.items()], "order_month date, written long")
+    found = summaries.monthly_summaries(wh.read("mart_orders", months=renewed)).join(F.broadcast(written), "order_month", "left")
+    found = found.withColumn("version", F.coalesce("written", F.lit(source))).select(*summaries.SCHEMA.fieldNames())
+    if renewed is not None:
+        old = wh.read("month_summaries", summaries.SCHEMA)
+        found = old.where(~F.col("order_month").isin(renewed)).union(found)
+    ensure_checkpoint_dir(wh.spark)
+    wh.overwrite("month_summaries", found.checkpoint().coalesce(1))  # one small row for each month
+    return renewed
+
+
+def mart_period_figures(spark: SparkSession, source_dir: str, periods=QUARTERS, warehouse=None) -> DataFrame:
+    """Customers, returning customers and price quantiles of periods of whole months, from monthly summaries.
+
+    `periods` holds first and last months, such as ("2024-01", "2024-03").  Only the summaries of months
+    loaded since the last call are made from the mart.
+    """
+    wh = Warehouse.resolve(spark, source_dir, warehouse, "mart_period_figures")
+    renew_summaries(wh)
+    return summaries.period_figures(wh.read("month_summaries", summaries.SCHEMA), [(parse_month(a), parse_month(b)) for a, b in periods])

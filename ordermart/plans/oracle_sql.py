@@ -448,60 +448,33 @@ SELECT d.order_month, count(*) AS mart_rows, sum(is_new)::BIGINT AS loaded_rows,
   count(*) FILTER (status = 'отменен' AND total_amount != 0) AS nonzero_cancelled
 FROM dated d LEFT JOIN repeats r ON r.order_month = d.order_month GROUP BY d.order_month"""
 
-ORACLE_SQL = {
-    "valid_raw_orders": VALID_RAW_ORDERS_SQL,
-    "raw_order_rejects": RAW_ORDER_REJECTS_SQL,
-    "stage_raw_orders": STAGE_RAW_ORDERS_SQL,
-    "clean_orders_full": CLEAN_ORDERS_FULL_SQL,
-    "clean_orders_period": CLEAN_ORDERS_PERIOD_SQL,
-    "clean_period_row_count": CLEAN_PERIOD_ROW_COUNT_SQL,
-    "backfill_clean_orders_monthly": BACKFILL_CLEAN_ORDERS_MONTHLY_SQL,
-    "reload_stale_periods": RELOAD_STALE_PERIODS_SQL,
-    "periods_to_reload": PERIODS_TO_RELOAD_SQL,
-    "dictionary_candidates": DICTIONARY_CANDIDATES_SQL,
-    "build_dimensions": BUILD_DIMENSIONS_SQL,
-    "extend_product_name_dictionary": EXTEND_PRODUCT_NAME_DICTIONARY_SQL,
-    "build_bridge_name_category": BUILD_BRIDGE_NAME_CATEGORY_SQL,
-    "check_dictionaries": CHECK_DICTIONARIES_SQL,
-    "attach_dimension_ids": ATTACH_DIMENSION_IDS_SQL,
-    "load_mart": LOAD_MART_SQL,
-    "load_mart_replace_range": LOAD_MART_REPLACE_RANGE_SQL,
-    "mart_view": MART_VIEW_SQL,
-    "mart_fill_missing_ids": MART_FILL_MISSING_IDS_SQL,
-    "repair_mart_duplicates": REPAIR_MART_DUPLICATES_SQL,
-    "check_mart_foreign_keys": CHECK_MART_FOREIGN_KEYS_SQL,
-    "dq_uniqueness": DQ_UNIQUENESS_SQL,
-    "dq_completeness": DQ_COMPLETENESS_SQL,
-    "dq_validity": DQ_VALIDITY_SQL,
-    "dq_accuracy": DQ_ACCURACY_SQL,
-    "dq_consistency": DQ_CONSISTENCY_SQL,
-    "dq_run_suite": DQ_RUN_SUITE_SQL,
-    "dq_current_month": DQ_CURRENT_MONTH_SQL,
-    "dq_invalid_status_breakdown": DQ_INVALID_STATUS_BREAKDOWN_SQL,
-    "dq_latest_status": DQ_LATEST_STATUS_SQL,
-    "dq_failure_rate_by_month": DQ_FAILURE_RATE_BY_MONTH_SQL,
-    "dq_check_trend_by_table": DQ_CHECK_TREND_BY_TABLE_SQL,
-    "check_max_length": CHECK_MAX_LENGTH_SQL,
-    "raw_total_mismatches": RAW_TOTAL_MISMATCHES_SQL,
-    "raw_duplicate_order_ids": RAW_DUPLICATE_ORDER_IDS_SQL,
-    "raw_conflicting_order_versions": RAW_CONFLICTING_ORDER_VERSIONS_SQL,
-    "raw_defect_profile": RAW_DEFECT_PROFILE_SQL,
-    "clean_yield_by_load_day": CLEAN_YIELD_BY_LOAD_DAY_SQL,
-    "late_arrivals_by_month": LATE_ARRIVALS_BY_MONTH_SQL,
-    "order_history_duplicate_ids": ORDER_HISTORY_DUPLICATE_IDS_SQL,
-    "mart_double_loaded_days": MART_DOUBLE_LOADED_DAYS_SQL,
-    "reconcile_clean_mart": RECONCILE_CLEAN_MART_SQL,
-    "mart_missing_days": MART_MISSING_DAYS_SQL,
-    "mart_monthly_summary": MART_MONTHLY_SUMMARY_SQL,
-    "mart_top_customers": MART_TOP_CUSTOMERS_SQL,
-    "raw_order_id_prefixes": RAW_ORDER_ID_PREFIXES_SQL,
-    "stream_stage_raw_orders": STREAM_STAGE_RAW_ORDERS_SQL,
-    "stream_clean_orders": STREAM_CLEAN_ORDERS_SQL,
-    "stream_route_late_orders": STREAM_ROUTE_LATE_ORDERS_SQL,
-    "stream_daily_valid_counts": STREAM_DAILY_VALID_COUNTS_SQL,
-    "stream_dq_counts": STREAM_DQ_COUNTS_SQL,
-    "stream_dictionary_members": STREAM_DICTIONARY_MEMBERS_SQL,
-    "order_version_history": ORDER_VERSION_HISTORY_SQL,
-    "split_orders_into_dictionaries": SPLIT_ORDERS_INTO_DICTIONARIES_SQL,
-    "load_and_report_mart": LOAD_AND_REPORT_MART_SQL,
-}
+_SLICE_COLUMNS = ["arrival_month", "region", "product_category", "id_prefix"]
+_FREED = " UNION ALL ".join(
+    f"SELECT * REPLACE (fixed - {1 << i} AS fixed, NULL AS {c}), arrival_month AS a, region AS r, product_category AS p, id_prefix AS i, fixed AS f FROM slices WHERE fixed & {1 << i} != 0"
+    for i, c in enumerate(_SLICE_COLUMNS)
+)
+FIND_DEFECT_SLICES_SQL = f"""WITH {PARSED_RAW_CTE},
+rows_ AS (
+  SELECT date_trunc('month', loaded_at AT TIME ZONE 'UTC')::DATE AS arrival_month, region, product_category, substr(order_id, 1, 3) AS id_prefix,
+    reason IS NOT NULL AS bad FROM ruled
+),
+slices AS (
+  SELECT 15 - grouping(id_prefix, product_category, region, arrival_month) AS fixed, arrival_month, region, product_category, id_prefix,
+    count(*) AS row_count, count(*) FILTER (bad) AS rejected
+  FROM rows_ GROUP BY CUBE (arrival_month, region, product_category, id_prefix)
+),
+freed AS ({_FREED}),
+coarser AS (
+  SELECT f.f AS fixed, f.a AS arrival_month, f.r AS region, f.p AS product_category, f.i AS id_prefix, max(s.rejected / s.row_count) AS coarser_share
+  FROM freed f JOIN slices s ON s.fixed = f.fixed AND s.arrival_month IS NOT DISTINCT FROM f.arrival_month AND s.region IS NOT DISTINCT FROM f.region
+    AND s.product_category IS NOT DISTINCT FROM f.product_category AND s.id_prefix IS NOT DISTINCT FROM f.id_prefix
+  GROUP BY ALL
+)
+SELECT concat_ws(', ', {", ".join(f"CASE WHEN s.fixed & {1 << i} != 0 THEN '{c}' END" for i, c in enumerate(_SLICE_COLUMNS))}) AS fixed_columns,
+  {", ".join(f"s.{c}" for c in _SLICE_COLUMNS)}, s.row_count, s.rejected, s.rejected / s.row_count AS reject_share, c.coarser_share
+FROM slices s JOIN coarser c ON s.fixed = c.fixed AND {" AND ".join(f"s.{c} IS NOT DISTINCT FROM c.{c}" for c in _SLICE_COLUMNS)}
+WHERE s.row_count >= 100 AND s.rejected / s.row_count > c.coarser_share"""
+
+PRODUCT_PRICE_CHANGES_SQL = f"""SELECT order_id, product_name, order_date, price, lag(order_id) OVER w AS previous_order_id, lag(price) OVER w AS previous_price,
+  (price - lag(price) OVER w)::DECIMAL(11,2) AS price_change
+FROM ({CLEAN_ORDERS_FULL_SQL}) WINDOW w AS (PARTITION BY product_name ORDER BY order_date, order_id)"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import reports, sketches
+from ordermart.operators import cleanse, prices, reports, sketches, slices, spelling
+from ordermart.operators.keys import ensure_checkpoint_dir
 from ordermart.sources.tables import read_source
 
 
@@ -114,3 +115,19 @@ def approx_distinct_order_ids(spark: SparkSession, source_dir: str) -> DataFrame
 def sample_defect_rates(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Reject-reason shares estimated from a seeded sample of the raw batch."""
     return sketches.sampled_reason_shares(_raw(spark, source_dir), fraction, seed)
+
+
+def find_defect_slices(spark: SparkSession, source_dir: str, min_rows: int = 100) -> DataFrame:
+    """Combinations of arrival month, region, category and id prefix in which unusually many rows are rejected."""
+    return slices.defect_slices(_raw(spark, source_dir), min_rows)
+
+
+def find_misspelt_members(spark: SparkSession, source_dir: str, max_edits: int = 2, min_ratio: float = 20) -> DataFrame:
+    """Rare product names, regions and statuses that are probably misspelt, with the right spelling."""
+    ensure_checkpoint_dir(spark)
+    return spelling.misspelt(cleanse.clean_full_rows(_raw(spark, source_dir)), max_edits, min_ratio)
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean order's unit price beside that of its product's previous order."""
+    return prices.price_changes(cleanse.clean_full_rows(_raw(spark, source_dir)))

@@ -341,18 +341,38 @@ class Warehouse:
         counted = new_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         months = month_starts(start, end)
         kept = self.read(name, months=months).where(~F.col("order_date").between(F.lit(start), F.lit(end)))
-        filled = self.write_months(name, kept.unionByName(counted))
-        for m in months:
-            if m not in filled:
-                self._empty_month(name, m)
+        self.replace_months(name, kept.unionByName(counted), months)
         rows = int(obs.get["rows"])
         log.info("replaced %s..%s of %s with %d rows", start, end, self.path(name), rows)
         return rows
 
 
-    def _empty_month(self, name: str, month: dt.date) -> None:
+    def replace_months(self, name: str, rows: DataFrame, months) -> None:
+        """Replace `months` (first days; None for no date) of a monthly table with `rows`, all dated in them."""
+        filled = self.write_months(name, rows)
+        if None in months and rows.where("order_date IS NULL").isEmpty():
+            self._empty_month(name, None)  # `filled` never names rows without a date
+        for m in months:
+            if m is not None and m not in filled:
+                self._empty_month(name, m)
+
+    def month_versions(self, name: str) -> tuple[dict[dt.date | None, int], int]:
+        """When each month written here was last written, and when the source of all others was, in milliseconds."""
+        path = self.path(name) if self.has(name) else source_path(self.spark, self.source_dir, name)
+        below = source_below(self.spark, path) if self.has(name) else None
+
+        def written(path: str) -> int:
+            files, hpath = on_file_system(self.spark, path)
+            return max([files.getFileStatus(hpath).getModificationTime(), *[s.getModificationTime() for s in files.listStatus(hpath)]])
+
+        months = written_months(self.spark, path) if self.has(name) else []
+        versions = {m: written(f"{path}/{MONTH}={NO_MONTH if m is None else m.isoformat()}") for m in months}
+        rest = source_path(self.spark, below, name) if below else path
+        return versions, 0 if self.has(name) and not below else written(rest)
+
+    def _empty_month(self, name: str, month: dt.date | None) -> None:
         """Leave a month of a monthly table without rows; only one that has files needs a Spark job."""
-        path = f"{self.path(name)}/{MONTH}={month.isoformat()}"
+        path = f"{self.path(name)}/{MONTH}={NO_MONTH if month is None else month.isoformat()}"
         files, hpath = on_file_system(self.spark, path)
         if not files.exists(hpath):
             files.mkdirs(hpath)  # the folder alone says that this month is not the source's any more
