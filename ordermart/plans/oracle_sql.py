@@ -478,3 +478,12 @@ WHERE s.row_count >= 100 AND s.rejected / s.row_count > c.coarser_share"""
 PRODUCT_PRICE_CHANGES_SQL = f"""SELECT order_id, product_name, order_date, price, lag(order_id) OVER w AS previous_order_id, lag(price) OVER w AS previous_price,
   (price - lag(price) OVER w)::DECIMAL(11,2) AS price_change
 FROM ({CLEAN_ORDERS_FULL_SQL}) WINDOW w AS (PARTITION BY product_name ORDER BY order_date, order_id)"""
+
+_MEMBER_IDS = ", ".join(
+    f"(SELECT min(id) FROM members m WHERE m.dim = '{dim}' AND m.name = CAST(c.{dim} AS VARCHAR)) AS {dim}_id"
+    for dim in ("product_category", "product_name", "quantity", "region", "status")
+)
+MERGE_CLEAN_INTO_MART_SQL = f"""WITH order_history AS MATERIALIZED ({CLEAN_ORDERS_FULL_SQL}),
+members AS MATERIALIZED ({BUILD_DIMENSIONS_SQL})
+SELECT {MART_COLS} FROM mart_orders WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM order_history)
+UNION ALL SELECT c.*, {_MEMBER_IDS} FROM order_history c"""

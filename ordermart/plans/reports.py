@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import cleanse, prices, reports, sketches, slices, spelling
+from ordermart.operators import breaks, cleanse, prices, reports, sketches, slices, spelling
 from ordermart.operators.keys import ensure_checkpoint_dir
 from ordermart.sources.tables import read_source
 
@@ -131,3 +131,8 @@ def find_misspelt_members(spark: SparkSession, source_dir: str, max_edits: int =
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each clean order's unit price beside that of its product's previous order."""
     return prices.price_changes(cleanse.clean_full_rows(_raw(spark, source_dir)))
+
+
+def find_daily_breaks(spark: SparkSession, source_dir: str, c: float = 1.63) -> DataFrame:
+    """Stretches of days between which the mart's daily rows, or a check's share of violations, shift."""
+    return breaks.daily_breaks(read_source(spark, source_dir, "mart_orders"), c)

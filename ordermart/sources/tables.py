@@ -48,6 +48,8 @@ COMPLETE = "_SUCCESS"
 # In a monthly table that holds some months only: names the folder that has the others.
 LAYER = "_OVER"
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# Buckets of tables stored by order id.  Tables must agree on it to join without a shuffle.
+ID_BUCKETS = 64
 
 
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -245,6 +247,28 @@ class Warehouse:
         df.write.partitionBy(column).mode("overwrite").parquet(self.path(name))
         self._present.add(name)
 
+    def write_by_id(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table in buckets of order ids, sorted, and return it.
+
+        Tables written so join on `order_id` without a shuffle.
+        """
+        writer = df.repartition(ID_BUCKETS, "order_id").write.bucketBy(ID_BUCKETS, "order_id").sortBy("order_id")
+        writer.mode("overwrite").option("path", self.path(name)).saveAsTable(self._catalog_name(name))
+        self._present.add(name)
+        return self.read_by_id(name)
+
+    def read_by_id(self, name: str) -> DataFrame:
+        """A table of `write_by_id`, made known to this session if another one wrote it."""
+        table = self._catalog_name(name)
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(self.path(name)).schema)
+            buckets = f"CLUSTERED BY (order_id) SORTED BY (order_id) INTO {ID_BUCKETS} BUCKETS"
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {buckets} LOCATION '{self.path(name)}'")
+        return self.spark.table(table)
+
+    def _catalog_name(self, name: str) -> str:
+        return f"{name}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+
     def _writer(self, df: DataFrame, name: str):
         """Writer of a table; monthly tables are rebalanced on the month before writing.
 

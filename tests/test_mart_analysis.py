@@ -3,13 +3,14 @@
 import collections
 import datetime as dt
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import clean_row, raw_frame, raw_row, write_source
+from helpers import clean_row, plan_text, raw_frame, raw_row, write_source
 from ordermart import schemas
-from ordermart.operators import differences, prices, spelling
+from ordermart.operators import breaks, differences, prices, spelling
 from ordermart.plans import mart, refresh, reports
 from ordermart.sources.tables import Warehouse, read_source
 
@@ -122,3 +123,44 @@ def test_only_reloaded_months_renew_their_summary(spark, folder):
     periods = [("2024-02", "2024-02"), ("2024-03", "2024-04"), ("2024-04", "2024-04")]
     found = {row["period_start"].month: tuple(row)[2:] for row in mart.mart_period_figures(spark, folder, periods, warehouse=wh).collect()}
     assert found == {2: (1.0, 0.0, 7.0, 7.0), 3: (1.0, 1.0, 10.5, 10.5)}
+
+
+def test_a_shift_splits_a_series_and_nothing_else_does(spark):
+    ids = (1, 1, 1, 1, 1)
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(i)
+    # ten days with three orders each, a gap of five days, ten days with nine; a tenth of the totals is wrong at first, then a third
+    rows = [(clean_row(k, day(i), status="new", total="1.00" if k % 3 == 0 and i > 9 else None), ids) for i in [*range(10), *range(15, 25)] for k in range(3 if i < 10 else 9)]
+    found = collections.defaultdict(list)
+    for row in breaks.daily_breaks(mart_frame(spark, rows)).collect():
+        found[row["metric"]].append((row["first_day"], row["last_day"], row["days"], row["mean_value"]))
+    assert sorted(found["rows"]) == [(day(0), day(9), 10, 3.0), (day(10), day(14), 5, 0.0), (day(15), day(24), 10, 9.0)]
+    assert sorted(found["правильность"]) == [(day(0), day(9), 10, 0.0), (day(15), day(24), 10, 1 / 3)]
+    assert found["полнота"] == found["валидность"] == found["непротиворечивость"] == [(day(0), day(24), 20, 0.0)]
+    assert breaks.daily_breaks(mart_frame(spark, [])).isEmpty()
+
+
+def test_breaks_equal_those_of_the_plain_rule():
+    rng = random.Random(3)
+    values = [rng.gauss(3 if 40 < i < 90 else 0, 1) for i in range(150)]
+
+    def split(start, end):
+        own = values[start:end]
+        mean = sum(own) / len(own)
+        spread = (sum((x - mean) ** 2 for x in own) / len(own)) ** 0.5
+        far = [abs(sum(own[:k]) - k * mean) for k in range(1, len(own) + 1)]
+        if max(far) > 1.63 * spread * len(own) ** 0.5:
+            at = far.index(max(far)) + 1
+            return split(start, start + at) + split(start + at, end)
+        return [(start, end)]
+
+    assert len(split(0, 150)) > 1 and breaks.stretches([Fraction(x) for x in values], Fraction("1.63")) == split(0, 150)
+
+
+def test_tables_by_order_id_join_without_a_shuffle(spark, data_root, folder):
+    merged = refresh.merge_clean_into_mart(spark, f"{data_root}/sf0.001", warehouse=f"{folder}/wh")
+    rows = collections.Counter(map(tuple, merged.collect()))
+    wh = Warehouse(spark, f"{folder}/wh", f"{data_root}/sf0.001")
+    spark.sql(f"DROP TABLE {wh._catalog_name('mart_by_id')}")  # as in another session
+    joined = wh.read_by_id("clean_by_id").join(wh.read_by_id("mart_by_id").hint("merge"), "order_id")
+    assert "Exchange" not in plan_text(joined) and joined.count() == wh.read_by_id("clean_by_id").count()
+    assert collections.Counter(map(tuple, refresh.merge_clean_into_mart(spark, f"{data_root}/sf0.001", warehouse=f"{folder}/wh").collect())) == rows
