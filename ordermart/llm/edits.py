@@ -29,7 +29,7 @@ BITS = 256
 BANDS = 32
 BAND_BITS = 20
 # Up to so many fingerprints that share a band are compared by their first 64 bits before the rest is fetched.
-COMPARED = 256
+COMPARED = 1024
 SLICE_BYTES = 16 << 20
 PIECE_BYTES = 1 << 20
 # Characters fall into 63 classes; class 63 ends a text, and no walk moves on from it.
@@ -178,6 +178,9 @@ def near_groups(found: DataFrame, least: float = 0.8) -> DataFrame:
     nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     chosen = np.random.default_rng(_SEED + 2).permuted(np.tile(np.arange(BITS), (BANDS, 1)), axis=1)[:, :BAND_BITS].tolist()
     most = int((1 - least) * BITS / 2)
+    # of bits that differ a quarter falls into the first 64, and more than this in less than one pair of a million
+    share = most / 4
+    most_of_part = int(share + 5 * share**0.5)
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +192,7 @@ def near_groups(found: DataFrame, least: float = 0.8) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bands, names, parts in whole_bands(batches):
-            kept = may_be_near(bands, parts.view(np.uint64), most)
+            kept = may_be_near(bands, parts.view(np.uint64), most_of_part)
             yield pa.RecordBatch.from_arrays([pa.array(bands[kept]), pa.array(names[kept])], ["band", "node"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
