@@ -49,6 +49,11 @@ def not_blank(c: Column) -> Column:
     return c.isNotNull() & (F.trim(c) != F.lit(""))
 
 
+def strip_space(c: Column) -> Column:
+    """The text without Unicode white space at its ends."""
+    return F.regexp_replace(c, r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", "")
+
+
 def parse_order_id(c: Column) -> Column:
     """Order number from the fourth character on (``ORD000042`` -> 42); NULL if not a BIGINT."""
     return F.substr(c, F.lit(4)).try_cast("bigint")

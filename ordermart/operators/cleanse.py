@@ -76,9 +76,8 @@ def repair_typos(raw: DataFrame) -> DataFrame:
 
     A category one inserted, deleted or replaced character away from an allowed one becomes it.
     """
-    ends = r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
     for name in ("order_id", "order_date", "quantity", "price", "product_category"):
-        raw = raw.withColumn(name, F.regexp_replace(name, ends, ""))
+        raw = raw.withColumn(name, rules.strip_space(F.col(name)))
     category = F.col("product_category")
     near = [F.when(F.levenshtein(category, F.lit(allowed)) == 1, F.lit(allowed)) for allowed in schemas.ALLOWED_CATEGORIES]
     mended = F.when(category.isin(*schemas.ALLOWED_CATEGORIES), category).otherwise(F.coalesce(*near, category))

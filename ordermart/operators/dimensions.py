@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions.rules import not_blank
+from ordermart.functions.rules import not_blank, strip_space
 from ordermart.operators.keys import number_rows, number_within
 
 TEXT_DIMS = ["product_category", "status", "region", "product_name"]
@@ -159,7 +159,7 @@ def _folded(names: pd.Series) -> pd.Series:
 
 def folded(c: Column) -> Column:
     """The text in lower case and composed Unicode form, without white space at its ends."""
-    return _folded(F.regexp_replace(c, r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", ""))
+    return _folded(strip_space(c))
 
 
 def spelling_groups(members: DataFrame) -> DataFrame:

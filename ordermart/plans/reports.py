@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import breaks, cleanse, prices, reports, sketches, slices, spelling
+from ordermart.operators import breaks, cleanse, dependencies, prices, reports, sketches, slices, spelling
 from ordermart.operators.keys import ensure_checkpoint_dir
 from ordermart.sources.tables import read_source
 
@@ -136,3 +136,8 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_daily_breaks(spark: SparkSession, source_dir: str, c: float = 1.63) -> DataFrame:
     """Stretches of days between which the mart's daily rows, or a check's share of violations, shift."""
     return breaks.daily_breaks(read_source(spark, source_dir, "mart_orders"), c)
+
+
+def find_column_dependencies(spark: SparkSession, source_dir: str, max_share: float = 0.05) -> DataFrame:
+    """Single mart columns and pairs that nearly determine another, with the rows that break each rule."""
+    return dependencies.near_dependencies(read_source(spark, source_dir, "mart_orders"), max_share)

@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import itertools
 import random
 from fractions import Fraction
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from helpers import clean_row, plan_text, raw_frame, raw_row, write_source
 from ordermart import schemas
-from ordermart.operators import breaks, differences, prices, spelling
-from ordermart.plans import mart, refresh, reports
+from ordermart.operators import breaks, dependencies, differences, prices, spelling
+from ordermart.plans import mart, refresh, reports, retention
 from ordermart.sources.tables import Warehouse, read_source
 
 
@@ -164,3 +165,44 @@ def test_tables_by_order_id_join_without_a_shuffle(spark, data_root, folder):
     joined = wh.read_by_id("clean_by_id").join(wh.read_by_id("mart_by_id").hint("merge"), "order_id")
     assert "Exchange" not in plan_text(joined) and joined.count() == wh.read_by_id("clean_by_id").count()
     assert collections.Counter(map(tuple, refresh.merge_clean_into_mart(spark, f"{data_root}/sf0.001", warehouse=f"{folder}/wh").collect())) == rows
+
+
+def test_dependencies_equal_those_counted_for_all_columns(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        a, b = rng.randrange(6), rng.choice([None, 1, 2, 3])
+        rows.append((a, b, f"{a % 3}" if i % 50 else "odd", a * 4 + (b or 0) if i % 25 else 99, i // 2, None))
+    names = ["a", "b", "c", "d", "key", "none"]
+    expected, alone = {}, set()
+    for size in (1, 2):
+        for by in itertools.combinations(range(6), size):
+            for of in set(range(6)) - set(by):
+                groups = collections.defaultdict(collections.Counter)
+                for row in rows:
+                    groups[tuple(row[i] for i in by)][row[of]] += 1
+                broken = sum(sum(group.values()) - max(group.values()) for group in groups.values())
+                if broken <= 20 and not any((i, of) in alone for i in by):
+                    expected[", ".join(names[i] for i in by), names[of]] = (len(groups), broken)
+                    alone |= {(*by, of)}
+    table = spark.createDataFrame(rows, "a int, b int, c string, d int, key long, none string")
+    found = {(row["determinant"], row["dependent"]): (row["group_count"], row["exceptions"]) for row in dependencies.near_dependencies(table).collect()}
+    assert found == expected and ("a, b", "d") in found and ("a", "c") in found
+
+
+def test_inactive_customers_leave_every_table(spark, folder):
+    old, new = dt.date(2023, 3, 1), dt.date(2024, 3, 1)
+    at = lambda day: dt.datetime(day.year, day.month, day.day, 12, tzinfo=dt.timezone.utc)
+    ids = (1, 1, 1, 1, 1)
+    raw = [raw_row(i, customer_id=c, loaded_at=at(day)) for i, (c, day) in enumerate([("Gone ", old), ("gone", old), ("stays", old), (None, old), ("\t", old), ("late", new)])]
+    clean = [clean_row(1, old, customer="GONE"), clean_row(2, new, customer="stays"), clean_row(3, None, customer="undated"), clean_row(4, old, customer="  ")]
+    mart_rows = [(clean_row(1, dt.date(2023, 5, 1), customer="gone"), ids), (clean_row(1, None, customer="gone"), ids), (clean_row(2, new, customer="stays"), ids)]
+    source = write_source(spark, folder, raw_orders=raw_frame(spark, raw), order_history=spark.createDataFrame(clean, schemas.CLEAN_ORDERS), mart_orders=mart_frame(spark, mart_rows))
+    found = retention.expire_inactive_customers(spark, source, warehouse=f"{folder}/wh")
+    assert [tuple(row) for row in found.collect()] == [("gone", dt.date(2023, 5, 1), 2, 1, 2)]
+    wh = Warehouse(spark, f"{folder}/wh", source)
+    customers = lambda name: sorted(str(row["customer_id"]) for row in wh.read(name).collect())
+    left = {"raw_orders": ["\t", "None", "late", "stays"], "order_history": ["  ", "stays", "undated"], "mart_orders": ["stays"]}
+    assert {name: customers(name) for name in left} == left
+    assert retention.expire_inactive_customers(spark, source, warehouse=f"{folder}/wh").isEmpty()
+    assert {name: customers(name) for name in left} == left
