@@ -487,3 +487,16 @@ MERGE_CLEAN_INTO_MART_SQL = f"""WITH order_history AS MATERIALIZED ({CLEAN_ORDER
 members AS MATERIALIZED ({BUILD_DIMENSIONS_SQL})
 SELECT {MART_COLS} FROM mart_orders WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM order_history)
 UNION ALL SELECT c.*, {_MEMBER_IDS} FROM order_history c"""
+
+STREAM_CUSTOMER_SESSIONS_SQL = """WITH timed AS (
+  SELECT customer_id, loaded_at, max(loaded_at) OVER (ORDER BY ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM raw_orders
+),
+starts AS (
+  SELECT customer_id, loaded_at,
+    coalesce(loaded_at - lag(loaded_at) OVER (PARTITION BY customer_id ORDER BY loaded_at) > INTERVAL 1 HOUR, true)::INT AS new
+  FROM timed WHERE trim(customer_id, ' ') <> '' AND NOT coalesce(latest - loaded_at > INTERVAL 1 DAY, false)
+),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY customer_id ORDER BY loaded_at RANGE UNBOUNDED PRECEDING) AS session FROM starts
+)
+SELECT customer_id, min(loaded_at) AS session_start, max(loaded_at) AS session_end, count(*) AS row_count FROM numbered GROUP BY customer_id, session"""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ordermart import schemas
 from ordermart.functions import rules
-from ordermart.operators import cleanse, dimensions, mart, quality
+from ordermart.operators import cleanse, dimensions, mart, quality, sessions
 from ordermart.operators.keys import number_within
 from ordermart.operators.reports import arrival_lag
 from ordermart.plans.cleaning import over_long
@@ -360,3 +360,58 @@ def stream_dedupe_watermarked(
     run_dedupe(run, delay)
     schema = T.StructType(CLEAN_STATE.fields + [T.StructField("loaded_at", T.TimestampType(), True)])
     return sinks.read_batches(spark, run.sink("orders_deduped"), schema).drop("batch_id")
+
+
+# ------------------------------------------------------------------ sessions
+
+SESSIONS = T.StructType().add("customer_id", "string").add("start", "long").add("end", "long").add("row_count", "long")
+CLOCK = T.StructType().add("latest", "long")
+
+
+def run_sessions(run: StreamRun, gap: int, lateness: int) -> None:
+    """Continue customers' sessions; `gap` and `lateness` are microseconds.
+
+    A session is closed, and never read again, once it ended so long ago that any row that could still join
+    it would be late.  Open ones, and the latest time so far, are handed from each batch to the next.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clock = sinks.read_batches(spark, run.sink("session_clock"), CLOCK).where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        rows = sessions.with_lateness(batch, lateness, clock and clock["latest"]).persist()
+        try:
+            latest = rows.agg(F.max("time")).first()[0]
+            if latest is None:
+                return
+            latest = max(latest, clock["latest"]) if clock else latest
+            parts = sessions.pieces(rows.where("NOT late"), gap)
+            if clock:
+                left = sinks.read_batches(spark, run.sink("sessions_open"), SESSIONS).where(F.col("batch_id") == clock["batch_id"]).drop("batch_id")
+                parts = parts.unionByName(left)
+            found = sessions.joined(parts, gap).persist()
+            closed = F.col("end") + gap < latest - lateness
+            sinks.write_batch(rows.where("late").select(*schemas.RAW_ORDERS.fieldNames()), run.sink("session_late_rows"), batch_id)
+            sinks.write_batch(found.where(closed), run.sink("sessions_closed"), batch_id)
+            sinks.write_batch(found.where(~closed), run.sink("sessions_open"), batch_id)
+            # written last: a batch without it is done again from the state before it
+            sinks.write_batch(spark.createDataFrame([(latest,)], CLOCK), run.sink("session_clock"), batch_id)
+            found.unpersist()
+        finally:
+            rows.unpersist()
+
+    _start(run.raw(), run, "sessions", handle)
+
+
+def stream_customer_sessions(
+    spark: SparkSession, source_dir: str, gap_seconds: int = 3600, lateness_seconds: int = 86400, warehouse=None, stream_input=None
+) -> DataFrame:
+    """Group each customer's arriving rows into sessions with pauses of at most `gap_seconds`; returns all sessions.
+
+    Rows that arrive more than `lateness_seconds` behind an earlier row go to `session_late_rows` instead.
+    """
+    run = _run(spark, source_dir, warehouse, "stream_customer_sessions", stream_input)
+    run_sessions(run, gap_seconds * 1_000_000, lateness_seconds * 1_000_000)
+    still_open = sinks.read_batches(spark, run.sink("sessions_open"), SESSIONS)
+    last = still_open.where(F.col("batch_id") == (sinks.read_batches(spark, run.sink("session_clock"), CLOCK).agg(F.max("batch_id")).first()[0] or 0))
+    every = sinks.read_batches(spark, run.sink("sessions_closed"), SESSIONS).unionByName(last)
+    return every.select("customer_id", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"), "row_count")

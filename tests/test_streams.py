@@ -1,6 +1,7 @@
 """Streams split into several micro-batches and restarted give the batch results."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -113,3 +114,36 @@ def test_streamed_mart_takes_an_earlier_row_that_arrives_later(spark, folder):
     _drop(spark, folder, "b", [raw_row(2, order_id="ORD000001", price="7.00", product_name="лампа")])
     rows = jobs.stream_refresh_mart(spark, None, stream_input=_run(spark, folder)).collect()
     assert [(r["order_id"], str(r["price"]), r["product_name_id"]) for r in rows] == [(1, "7.00", 2)]
+
+
+def test_sessions_do_not_depend_on_files_or_restarts(spark, folder):
+    rng = random.Random(4)
+    t0, clock, rows = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc), 0.0, []
+    for i in range(240):
+        clock += rng.choice([0.1, 0.2, 1.5, 9])
+        back = rng.choice([0, 0, 0, 3, 20, 30])  # hours; more than 24 behind is late
+        rows.append(raw_row(i, customer_id=rng.choice(["a", "a", "b", " ", None]), loaded_at=t0 + dt.timedelta(hours=clock - back)))
+    _drop(spark, folder, "whole/a", rows)
+    whole = jobs.stream_customer_sessions(spark, None, stream_input=jobs.StreamRun(Warehouse(spark, f"{folder}/once"), f"{folder}/in/whole/*", None))
+    run = jobs.StreamRun(Warehouse(spark, f"{folder}/parts"), f"{folder}/in/parts/*", None, 1)
+    for k in range(0, 240, 60):
+        _drop(spark, folder, f"parts/{k}", rows[k : k + 60])
+        parts = jobs.stream_customer_sessions(spark, None, stream_input=run)
+    latest, late, times = None, 0, {}
+    for row in rows:
+        if latest and latest - row[1] > dt.timedelta(days=1):
+            late += 1
+        elif row[3] in ("a", "b"):
+            times.setdefault(row[3], []).append(row[1])
+        latest = max(latest or row[1], row[1])
+    expected = []
+    for customer, own in times.items():
+        for time in sorted(own):
+            if not expected or expected[-1][0] != customer or time - expected[-1][2] > dt.timedelta(hours=1):
+                expected.append([customer, time, time, 0])
+            expected[-1][2:] = [time, expected[-1][3] + 1]
+    naive = lambda time: time.replace(tzinfo=None) if time.tzinfo else time
+    expected = sorted((customer, naive(a), naive(b), n) for customer, a, b, n in expected)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parts.collect())) == expected
+    assert late and spark.read.parquet(run.sink("session_late_rows")).count() == late
+    assert not spark.read.parquet(run.sink("sessions_closed")).isEmpty()
