@@ -25,11 +25,11 @@ from ordermart.llm.text import slices, text_buffer
 from ordermart.operators.keys import ensure_checkpoint_dir
 
 BITS = 256
-# Of pairs that differ in 25 bits, 32 bands of 20 bits find 98 %.
-BANDS = 32
-BAND_BITS = 20
+# Of pairs that differ in 25 bits, 24 bands of 18 bits find 98 %.
+BANDS = 24
+BAND_BITS = 18
 # Up to so many fingerprints that share a band are compared by their first 64 bits before the rest is fetched.
-COMPARED = 1024
+COMPARED = 8192
 SLICE_BYTES = 16 << 20
 PIECE_BYTES = 1 << 20
 # Characters fall into 63 classes; class 63 ends a text, and no walk moves on from it.
