@@ -3,53 +3,114 @@
 A run is any number of lines in a row, down to a single one, that stands earlier in the corpus and has
 enough words.  Only lines with words are compared; blank lines go with the line above them.
 
-A line lies in such a run exactly if it lies in a shortest one: a run that would have too few words
-without its first line or without its last.  As every line has a word, these are at most `min_words`
-lines long and there are about as many as lines, so the runs need no search for their full length:
-of equal shortest runs the earliest stays, the lines under the others go, and what goes joins up to
-the longest repeated runs.
+Every line starts a suffix: itself and the lines after it in its text.  Suffixes are sorted by their
+first line, then by their first 2, 4, 8 ... lines: a suffix's rank by 2n lines is the rank of the pair of
+its own rank by n lines and that of the suffix n lines on.  A suffix whose first lines stand nowhere else
+leaves the sorting, so it ends with the longest repeated run.
+
+Suffixes that begin with the same lines are neighbours in the sorted order and form an interval, known by
+its earliest suffix and the number of lines in common.  Going back from many lines to few, intervals are
+cut into those that share more lines.  The longest interval in which a suffix isn't the earliest gives the
+longest run from there that the corpus has shown before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.llm.groups import join_groups
 from ordermart.llm.mixing import WORD
 from ordermart.llm.naming import hash_pair
 from ordermart.operators.keys import ensure_checkpoint_dir
 
+HERE = F.struct("doc", "i")
 
-def shortest_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """`texts` with `run` for `text`: a row for each run that has `min_words` words only with its first or its last line.
 
-    A run has the numbers of its first line, `i`, and of the next line with words after it, `end`, and
-    128 bits of its lines, `a` and `b`.
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """Each distinct text with its number in corpus order, `doc`, and arrays with a value for each line with words.
+
+    `a` and `b` are 128 bits of the line, `at` its number among all `n_lines` lines and `words` its size.
     """
-    others = [name for name in texts.columns if name != "text"]
 
-    def line(text: Column, i: Column) -> Column:
+    def line(text: Column, at: Column) -> Column:
         names = hash_pair(text, 0)
-        return F.struct(i.alias("i"), names["a"].alias("a"), names["b"].alias("b"), F.regexp_count(text, F.lit(WORD)).alias("words"))
+        return F.struct(names["a"].alias("a"), names["b"].alias("b"), at.alias("at"), F.regexp_count(text, F.lit(WORD)).alias("words"))
+
+    split = docs.where("text IS NOT NULL").select("doc_id", "key", F.split("text", "\n").alias("split"))
+    lines = split.select("doc_id", "key", F.size("split").alias("n_lines"), F.filter(F.transform("split", line), lambda line: line["words"] > 0).alias("lines"))
+    arrays = lines.select("doc_id", "key", "n_lines", "lines.a", "lines.b", "lines.at", "lines.words").dropDuplicates(["doc_id", "key"])
+    order = [F.col("doc_id").asc_nulls_last(), F.col("key")]
+    return arrays.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("doc", F.monotonically_increasing_id()).checkpoint()
+
+
+def repeated(suffixes: DataFrame) -> DataFrame:
+    """The suffixes (`doc`, `i`) that share their (`a`, `b`) with others, with its `rank` and the `first` that has it."""
+    pairs = suffixes.groupBy("a", "b").agg(F.min(HERE).alias("first"), F.count("*").alias("n")).where("n > 1")
+    ranks = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b").withColumn("rank", F.monotonically_increasing_id()).checkpoint()
+    return join_groups(suffixes, ranks, ["a", "b"]).select("doc", "i", "rank", "first").checkpoint()
 
-    def ended(this: Column, after: Column) -> Column:
-        words = [this["words"].alias(name) for name in ("words", "first", "last")]
-        return F.struct(this["i"].alias("i"), F.coalesce(after["i"], "n_lines").alias("end"), this["a"].alias("a"), this["b"].alias("b"), *words)
 
-    def longer(run: Column, after: Column) -> Column:
-        names = [F.xxhash64(run[name], after[name]).alias(name) for name in ("a", "b")]
-        return F.struct(run["i"].alias("i"), after["end"].alias("end"), *names, (run["words"] + after["words"]).alias("words"), run["first"].alias("first"), after["words"].alias("last"))
+def ranked_suffixes(lines: DataFrame) -> list[DataFrame]:
+    """The repeated suffixes by their first 1, 2, 4 ... lines, up to the longest repeated run."""
+    levels = [repeated(lines)]
+    while not levels[-1].isEmpty():
+        n = 2 ** (len(levels) - 1)
+        ahead = Window.partitionBy("doc").orderBy("i").rangeBetween(n, n)
+        pairs = levels[-1].select("doc", "i", F.col("rank").alias("a"), F.max("rank").over(ahead).alias("b"))
+        levels.append(repeated(pairs.where("b IS NOT NULL").checkpoint()))
+    return levels[:-1]
 
-    after = lambda name, n: F.slice(name, F.lit(n + 1), F.size(name))
-    worded = F.filter(F.transform("split", line), lambda line: line["words"] > 0)
-    runs = texts.select(*others, F.split("text", "\n").alias("split")).select(*others, F.size("split").alias("n_lines"), worded.alias("lines"))
-    runs = runs.withColumn("lines", F.zip_with("lines", after("lines", 1), ended)).withColumn("runs1", F.col("lines"))
-    for n in range(1, min_words):
-        enough = F.greatest(F.size("lines") - n, F.lit(0))
-        runs = runs.withColumn(f"runs{n + 1}", F.zip_with(F.slice(f"runs{n}", F.lit(1), enough), after("lines", n), longer))
-    short = lambda run: (run["words"] >= min_words) & (run["words"] - F.greatest(run["first"], run["last"]) < min_words)
-    found = F.concat(*[F.filter(f"runs{n}", short) for n in range(1, min_words + 1)])
-    return runs.select(*others, F.explode(found).alias("run")).select(*others, "run.i", "run.end", "run.a", "run.b")
+
+def cut_intervals(members: DataFrame, level: DataFrame, n: int) -> DataFrame:
+    """Intervals (`first`, `length`) of suffixes, cut further where members share `n` more lines.
+
+    The earliest of those who share them stands for them in the old interval; the others leave it.
+    """
+    after = level.select("doc", F.col("i").alias("next"), "rank")
+    # dealt out anew, as every union below adds partitions
+    members = members.withColumn("next", F.col("i") + F.col("length")).repartition("doc", "next")
+    members = members.join(after, ["doc", "next"], "left").drop("next").checkpoint()
+    keys = ["first_doc", "first_i", "length", "rank"]
+    known = members.where("rank IS NOT NULL").select("doc", "i", F.col("first.doc").alias("first_doc"), F.col("first.i").alias("first_i"), "length", "rank")
+    parts = known.groupBy(*keys).agg(F.min(HERE).alias("part"), F.count("*").alias("n")).checkpoint()
+    old = F.struct(F.struct(F.col("first_doc").alias("doc"), F.col("first_i").alias("i")).alias("first"), "length")
+    new = F.struct(F.col("part").alias("first"), (F.col("length") + n).alias("length"))
+    stays = F.when(F.col("part") == HERE, F.array(old)).otherwise(F.array())
+    shares = F.when(F.col("n") > 1, F.array(new)).otherwise(F.array())
+    cut = join_groups(known, parts, keys).select("doc", "i", F.explode(F.concat(stays, shares)).alias("in")).select("doc", "i", "in.first", "in.length")
+    return cut.unionByName(members.where("rank IS NULL").drop("rank"))
+
+
+def longest_earlier_runs(levels: list[DataFrame]) -> DataFrame:
+    """The number of lines, `length`, that each suffix has in common with an earlier one; none without any."""
+    members = None
+    for k in reversed(range(len(levels))):
+        entering = levels[k]
+        if members is not None:
+            members = cut_intervals(members, levels[k], 2**k)
+            entering = entering.join(levels[k + 1].where(HERE != F.col("first")), ["doc", "i"], "left_anti")
+        entering = entering.select("doc", "i", "first", F.lit(2**k).alias("length"))
+        members = entering if members is None else members.unionByName(entering)
+    return members.where(HERE != F.col("first")).select("doc", "i", "length")
+
+
+def lines_of_runs(runs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The numbers of the lines, `gone`, that lie in a text's runs of `min_words` words or more, in order."""
+    run = F.struct("i", (F.col("i") + F.col("length")).alias("end"))
+    found = texts.drop("a", "b").join(runs.groupBy("doc").agg(F.array_sort(F.collect_list(run)).alias("runs")), "doc")
+    # every line has a word, so that the first `min_words` lines decide
+    words = lambda run: F.aggregate(F.slice("words", run["i"] + 1, F.least(run["end"] - run["i"], F.lit(min_words))), F.lit(0), lambda a, b: a + b)
+    found = found.withColumn("runs", F.filter("runs", lambda run: words(run) >= min_words)).where(F.size("runs") > 0)
+
+    def new_lines(run: Column, before: Column) -> Column:
+        start = F.greatest(run["i"], before)
+        lines = F.sequence(F.get("at", start), F.coalesce(F.get("at", run["end"]), "n_lines") - 1)
+        return F.when(start < run["end"], lines).otherwise(F.array().cast("array<int>"))
+
+    # a run never ends before one that starts further up
+    before = F.concat(F.array(F.lit(0)), F.slice("runs.end", F.lit(1), F.size("runs") - 1))
+    return found.select("doc_id", "key", F.flatten(F.zip_with("runs", before, new_lines)).alias("gone"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
@@ -64,13 +125,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "text")
-    runs = shortest_runs(texts, min_words).checkpoint()
-    at = F.struct("last", "doc_id", "key", "i")
-    first = runs.groupBy("a", "b").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
-    later = runs.join(first, ["a", "b"]).where(at != F.col("first"))
-    gone = later.select("doc_id", "key", F.explode(F.sequence("i", F.col("end") - 1)).alias("i"))
-    gone = gone.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("i")).alias("gone"))
+    texts = numbered_texts(docs)
+    lines = texts.select("doc", F.posexplode(F.arrays_zip("a", "b")).alias("i", "line")).select("doc", "i", "line.a", "line.b")
+    levels = ranked_suffixes(lines)
+    if not levels:
+        gone = texts.select("doc_id", "key", F.col("at").alias("gone")).limit(0)
+    else:
+        gone = lines_of_runs(longest_earlier_runs(levels), texts, min_words)
     # '0' for each line that stays, '1' for each that goes, up to the last one that goes
     gap = lambda this, before: F.concat(F.repeat(F.lit("0"), this - before - 1), F.lit("1"))
     before = F.concat(F.array(F.lit(-1)), F.expr("slice(gone, 1, size(gone) - 1)"))
