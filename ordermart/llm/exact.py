@@ -7,7 +7,8 @@ number stands for each text.  Two texts of as many blocks are equal exactly if t
 Blocks are sorted by a 128-bit hash, not by their text, so that a text crosses the network once:
 to prove, over all distinct blocks, that no two share a hash.  Should two do so, another seed is
 taken.  A block, pair or text that many documents share is one row before it is shuffled, and the
-rows that look its number up are small ones, which adaptive execution splits.
+rows that look its number up are small ones, which adaptive execution splits.  Facts about a group of
+equal texts that holds more than an even share of all rows are broadcast to its rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.groups import join_groups
 from ordermart.llm.naming import hash_pair, named_pairs
 from ordermart.operators.keys import ensure_checkpoint_dir
 
@@ -70,10 +72,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     keys = F.transform(blocks(F.col("text")), lambda block: hash_pair(block, seed))
     rows = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.unhex(F.sha2("text", 256)).alias("sha"), keys.alias("keys")).checkpoint()
     longest = rows.agg(F.max(F.size("keys"))).first()[0] or 0
-    named = named_texts(rows, longest).join(rows.select("row", "doc_id", "sha"), "row")
-    groups = named.groupBy("depth", "name").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    found = named.join(groups, ["depth", "name"])
-    return found.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
+    named = named_texts(rows, longest).join(rows.select("row", "doc_id", "sha"), "row").checkpoint()
+    groups = named.groupBy("depth", "name").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("n")).checkpoint()
+    found = join_groups(named, groups, ["depth", "name"])
+    return found.select("doc_id", F.col("keep.doc_id").alias("keep_id"), F.col("n").alias("group_size"), (F.col("row") == F.col("keep.row")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
 
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
