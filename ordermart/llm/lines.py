@@ -12,6 +12,9 @@ Suffixes that begin with the same lines are neighbours in the sorted order and f
 its earliest suffix and the number of lines in common.  Going back from many lines to few, intervals are
 cut into those that share more lines.  The longest interval in which a suffix isn't the earliest gives the
 longest run from there that the corpus has shown before.
+
+All joins are merges of small rows, as many as repeated lines: none is broadcast, and adaptive execution
+splits the partition of a line that very many texts share.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.groups import join_groups
 from ordermart.llm.mixing import WORD
 from ordermart.llm.naming import hash_pair
 from ordermart.operators.keys import ensure_checkpoint_dir
@@ -47,8 +49,8 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
 def repeated(suffixes: DataFrame) -> DataFrame:
     """The suffixes (`doc`, `i`) that share their (`a`, `b`) with others, with its `rank` and the `first` that has it."""
     pairs = suffixes.groupBy("a", "b").agg(F.min(HERE).alias("first"), F.count("*").alias("n")).where("n > 1")
-    ranks = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b").withColumn("rank", F.monotonically_increasing_id()).checkpoint()
-    return join_groups(suffixes, ranks, ["a", "b"]).select("doc", "i", "rank", "first").checkpoint()
+    ranks = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b").withColumn("rank", F.monotonically_increasing_id())
+    return suffixes.join(ranks.hint("merge"), ["a", "b"]).select("doc", "i", "rank", "first").checkpoint()
 
 
 def ranked_suffixes(lines: DataFrame) -> list[DataFrame]:
@@ -58,7 +60,7 @@ def ranked_suffixes(lines: DataFrame) -> list[DataFrame]:
         n = 2 ** (len(levels) - 1)
         ahead = Window.partitionBy("doc").orderBy("i").rangeBetween(n, n)
         pairs = levels[-1].select("doc", "i", F.col("rank").alias("a"), F.max("rank").over(ahead).alias("b"))
-        levels.append(repeated(pairs.where("b IS NOT NULL").checkpoint()))
+        levels.append(repeated(pairs.where("b IS NOT NULL")))
     return levels[:-1]
 
 
@@ -68,18 +70,16 @@ def cut_intervals(members: DataFrame, level: DataFrame, n: int) -> DataFrame:
     The earliest of those who share them stands for them in the old interval; the others leave it.
     """
     after = level.select("doc", F.col("i").alias("next"), "rank")
-    # dealt out anew, as every union below adds partitions
-    members = members.withColumn("next", F.col("i") + F.col("length")).repartition("doc", "next")
-    members = members.join(after, ["doc", "next"], "left").drop("next").checkpoint()
-    keys = ["first_doc", "first_i", "length", "rank"]
+    members = members.withColumn("next", F.col("i") + F.col("length")).join(after.hint("merge"), ["doc", "next"], "left")
     known = members.where("rank IS NOT NULL").select("doc", "i", F.col("first.doc").alias("first_doc"), F.col("first.i").alias("first_i"), "length", "rank")
-    parts = known.groupBy(*keys).agg(F.min(HERE).alias("part"), F.count("*").alias("n")).checkpoint()
+    keys = ["first_doc", "first_i", "length", "rank"]
+    parts = known.groupBy(*keys).agg(F.min(HERE).alias("part"), F.count("*").alias("n"))
     old = F.struct(F.struct(F.col("first_doc").alias("doc"), F.col("first_i").alias("i")).alias("first"), "length")
     new = F.struct(F.col("part").alias("first"), (F.col("length") + n).alias("length"))
     stays = F.when(F.col("part") == HERE, F.array(old)).otherwise(F.array())
     shares = F.when(F.col("n") > 1, F.array(new)).otherwise(F.array())
-    cut = join_groups(known, parts, keys).select("doc", "i", F.explode(F.concat(stays, shares)).alias("in")).select("doc", "i", "in.first", "in.length")
-    return cut.unionByName(members.where("rank IS NULL").drop("rank"))
+    cut = known.join(parts.hint("merge"), keys).select("doc", "i", F.explode(F.concat(stays, shares)).alias("in")).select("doc", "i", "in.first", "in.length")
+    return cut.unionByName(members.where("rank IS NULL").select("doc", "i", "first", "length"))
 
 
 def longest_earlier_runs(levels: list[DataFrame]) -> DataFrame:
@@ -89,9 +89,9 @@ def longest_earlier_runs(levels: list[DataFrame]) -> DataFrame:
         entering = levels[k]
         if members is not None:
             members = cut_intervals(members, levels[k], 2**k)
-            entering = entering.join(levels[k + 1].where(HERE != F.col("first")), ["doc", "i"], "left_anti")
+            entering = entering.join(levels[k + 1].where(HERE != F.col("first")).hint("merge"), ["doc", "i"], "left_anti")
         entering = entering.select("doc", "i", "first", F.lit(2**k).alias("length"))
-        members = entering if members is None else members.unionByName(entering)
+        members = entering if members is None else members.unionByName(entering).checkpoint()
     return members.where(HERE != F.col("first")).select("doc", "i", "length")
 
 
