@@ -26,7 +26,10 @@ from ordermart.llm.mixing import WORD
 from ordermart.llm.naming import hash_pair
 from ordermart.operators.keys import ensure_checkpoint_dir
 
-HERE = F.struct("doc", "i")
+
+def suffix() -> Column:
+    """The place of a row's suffix; places compare in corpus order."""
+    return F.struct("doc", "i")
 
 
 def numbered_texts(docs: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
 
 def repeated(suffixes: DataFrame) -> DataFrame:
     """The suffixes (`doc`, `i`) that share their (`a`, `b`) with others, with its `rank` and the `first` that has it."""
-    pairs = suffixes.groupBy("a", "b").agg(F.min(HERE).alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = suffixes.groupBy("a", "b").agg(F.min(suffix()).alias("first"), F.count("*").alias("n")).where("n > 1")
     ranks = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b").withColumn("rank", F.monotonically_increasing_id())
     return suffixes.join(ranks.hint("merge"), ["a", "b"]).select("doc", "i", "rank", "first").checkpoint()
 
@@ -73,10 +76,10 @@ def cut_intervals(members: DataFrame, level: DataFrame, n: int) -> DataFrame:
     members = members.withColumn("next", F.col("i") + F.col("length")).join(after.hint("merge"), ["doc", "next"], "left")
     known = members.where("rank IS NOT NULL").select("doc", "i", F.col("first.doc").alias("first_doc"), F.col("first.i").alias("first_i"), "length", "rank")
     keys = ["first_doc", "first_i", "length", "rank"]
-    parts = known.groupBy(*keys).agg(F.min(HERE).alias("part"), F.count("*").alias("n"))
+    parts = known.groupBy(*keys).agg(F.min(suffix()).alias("part"), F.count("*").alias("n"))
     old = F.struct(F.struct(F.col("first_doc").alias("doc"), F.col("first_i").alias("i")).alias("first"), "length")
     new = F.struct(F.col("part").alias("first"), (F.col("length") + n).alias("length"))
-    stays = F.when(F.col("part") == HERE, F.array(old)).otherwise(F.array())
+    stays = F.when(F.col("part") == suffix(), F.array(old)).otherwise(F.array())
     shares = F.when(F.col("n") > 1, F.array(new)).otherwise(F.array())
     cut = known.join(parts.hint("merge"), keys).select("doc", "i", F.explode(F.concat(stays, shares)).alias("in")).select("doc", "i", "in.first", "in.length")
     return cut.unionByName(members.where("rank IS NULL").select("doc", "i", "first", "length"))
@@ -89,10 +92,10 @@ def longest_earlier_runs(levels: list[DataFrame]) -> DataFrame:
         entering = levels[k]
         if members is not None:
             members = cut_intervals(members, levels[k], 2**k)
-            entering = entering.join(levels[k + 1].where(HERE != F.col("first")).hint("merge"), ["doc", "i"], "left_anti")
+            entering = entering.join(levels[k + 1].where(suffix() != F.col("first")).hint("merge"), ["doc", "i"], "left_anti")
         entering = entering.select("doc", "i", "first", F.lit(2**k).alias("length"))
         members = entering if members is None else members.unionByName(entering).checkpoint()
-    return members.where(HERE != F.col("first")).select("doc", "i", "length")
+    return members.where(suffix() != F.col("first")).select("doc", "i", "length")
 
 
 def lines_of_runs(runs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
