@@ -195,6 +195,7 @@ def test_exact_copies(docs):
     assert len(groups) == len({text or "" for text in TEXTS})
     for group in groups.values():
         assert sum(row.kept for row in group) == 1 and {row.group_size for row in group} == {len(group)}
+        assert {row.keep_id for row in group} == {max(row.doc_id for row in group if row.doc_id is not None)}
     assert exact.distinct_documents(docs).count() == len(groups)
     assert hashlib.sha256(b"").hexdigest() in groups
 
