@@ -13,6 +13,9 @@ its earliest suffix and the number of lines in common.  Going back from many lin
 cut into those that share more lines.  The longest interval in which a suffix isn't the earliest gives the
 longest run from there that the corpus has shown before.
 
+A text whose lines all equal those of an earlier text is one run from its first line to its last, so only
+the earliest of equal texts takes part in the sorting.
+
 All joins are merges of small rows, as many as repeated lines: none is broadcast, and adaptive execution
 splits the partition of a line that very many texts share.
 """
@@ -49,6 +52,12 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
     return arrays.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("doc", F.monotonically_increasing_id()).checkpoint()
 
 
+def first_of_equal_texts(texts: DataFrame) -> DataFrame:
+    """The number, `doc`, of the earliest text with each sequence of lines."""
+    names = [F.xxhash64(F.lit(seed), "a", "b").alias(f"name{seed}") for seed in (0, 1)]
+    return texts.select("doc", *names).groupBy("name0", "name1").agg(F.min("doc").alias("doc")).select("doc").checkpoint()
+
+
 def repeated(suffixes: DataFrame) -> DataFrame:
     """The suffixes (`doc`, `i`) that share their (`a`, `b`) with others, with its `rank` and the `first` that has it."""
     pairs = suffixes.groupBy("a", "b").agg(F.min(suffix()).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -129,12 +138,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     texts = numbered_texts(docs)
-    lines = texts.select("doc", F.posexplode(F.arrays_zip("a", "b")).alias("i", "line")).select("doc", "i", "line.a", "line.b")
+    firsts = first_of_equal_texts(texts)
+    copies = texts.join(firsts, "doc", "left_anti").select("doc", F.lit(0).alias("i"), F.size("a").alias("length"))
+    lines = texts.join(firsts, "doc", "left_semi").select("doc", F.posexplode(F.arrays_zip("a", "b")).alias("i", "line")).select("doc", "i", "line.a", "line.b")
     levels = ranked_suffixes(lines)
-    if not levels:
-        gone = texts.select("doc_id", "key", F.col("at").alias("gone")).limit(0)
-    else:
-        gone = lines_of_runs(longest_earlier_runs(levels), texts, min_words)
+    runs = copies.unionByName(longest_earlier_runs(levels)) if levels else copies
+    gone = lines_of_runs(runs, texts, min_words)
     # '0' for each line that stays, '1' for each that goes, up to the last one that goes
     gap = lambda this, before: F.concat(F.repeat(F.lit("0"), this - before - 1), F.lit("1"))
     before = F.concat(F.array(F.lit(-1)), F.expr("slice(gone, 1, size(gone) - 1)"))
