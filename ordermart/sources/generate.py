@@ -68,8 +68,8 @@ def _pick(values: list, u: Column) -> Column:
     return out
 
 
-def damage(text: DataFrame, seed: int, rates: dict[str, float] = RATES) -> DataFrame:
-    """Inject the defects into a text order table numbered by column ``i``."""
+def damage(text: DataFrame, seed: int, rates: dict[str, float] = RATES, also: tuple[str, ...] = ()) -> DataFrame:
+    """Inject the defects into a text order table numbered by column ``i``; columns in `also` stay as they are."""
     i = F.col("i")
 
     def u(tag: str) -> Column:
@@ -94,38 +94,41 @@ def damage(text: DataFrame, seed: int, rates: dict[str, float] = RATES) -> DataF
         F.when(qty_bad | price_bad | hit("total_amount"), random_total).otherwise(F.col("total_amount")).alias("total_amount"),
         F.when(hit("status"), F.concat(F.col("status"), F.lit(STATUS_TYPO))).otherwise(F.col("status")).alias("status"),
         F.when(hit("region"), F.lit(None)).otherwise(F.col("region")).alias("region"),
+        *also,
     )
 
 
+def text_values(order: str = "") -> list[Column]:
+    """A clean order's values as raw text: ``ORD`` + padded id, ISO dates, decimal numbers.
+
+    `order` is empty, or the name of a struct column that holds the order, with a dot.
+    """
+    order_id = F.format_string("ORD%06d", F.col(f"{order}order_id")).alias("order_id")
+    return [order_id] + [F.col(f"{order}{c}").cast("string").alias(c) for c in schemas.RAW_TEXT_COLUMNS if c != "order_id"]
+
+
 def as_text(clean: DataFrame) -> DataFrame:
-    """Clean orders written as raw text: ``ORD`` + padded id, ISO dates, decimal numbers."""
-    return clean.select(
-        "i",
-        F.format_string("ORD%06d", F.col("order_id")).alias("order_id"),
-        "customer_id",
-        F.col("order_date").cast("string").alias("order_date"),
-        "product_category",
-        "product_name",
-        F.col("quantity").cast("string").alias("quantity"),
-        F.col("price").cast("string").alias("price"),
-        F.col("total_amount").cast("string").alias("total_amount"),
-        "status",
-        "region",
-    )
+    return clean.select("i", *text_values())
 
 
-def inject_defects(clean: DataFrame, seed: int = 42) -> DataFrame:
-    """A dirty text copy of a clean order table (one row per input row, ``ingest_seq`` = i).
+def damaged_copy(clean: DataFrame, seed: int = 42) -> DataFrame:
+    """A dirty text copy of a clean order table, each row with the order it was made of as ``original``.
 
-    Rows are numbered i = 0, 1, ... in the order of all ten columns (a fixed order; equal rows
-    are interchangeable), with the distributed numbering of `number_rows`.
+    Rows are numbered i = 0, 1, ... (``ingest_seq``) in the order of a hash of all ten columns, then of the
+    columns themselves, with the distributed numbering of `number_rows`.
     """
     # Equal rows are interchangeable; the scan position separates them, so a row repeated
     # many times still spreads over several range partitions.
     tagged = clean.select(*schemas.CLEAN_COLUMNS, F.monotonically_increasing_id().alias("_pos"))
-    order = [F.col(c).asc_nulls_first() for c in schemas.CLEAN_COLUMNS] + [F.col("_pos")]
+    order = [F.xxhash64(*schemas.CLEAN_COLUMNS)] + [F.col(c).asc_nulls_first() for c in schemas.CLEAN_COLUMNS] + [F.col("_pos")]
     numbered = number_rows(tagged, order, "i").withColumn("i", F.col("i") - 1).drop("_pos")
-    return damage(as_text(numbered), seed)
+    text = numbered.select("i", F.struct(*schemas.CLEAN_COLUMNS).alias("original"), *text_values())
+    return damage(text, seed, also=("original",))
+
+
+def inject_defects(clean: DataFrame, seed: int = 42) -> DataFrame:
+    """A dirty text copy of a clean order table: one row for each of its rows."""
+    return damaged_copy(clean, seed).drop("original")
 
 
 def generate_clean_orders(spark: SparkSession, n_rows: int, seed: int = 42) -> DataFrame:
