@@ -21,7 +21,7 @@ from ordermart.operators import cleanse, dimensions, mart, quality, sessions
 from ordermart.operators.keys import number_within
 from ordermart.operators.reports import arrival_lag
 from ordermart.plans.cleaning import over_long
-from ordermart.sources.tables import Warehouse, in_months, is_folder, source_below, source_path, written_months
+from ordermart.sources.tables import Warehouse, in_months, is_folder, is_written, source_below, source_path, written_months
 from ordermart.streaming import sinks
 
 STAGED = schemas.RAW_ORDERS
@@ -278,7 +278,7 @@ MART_ROWS = T.StructType([T.StructField("ingest_seq", T.LongType(), True)] + sch
 
 
 def run_mart(run: StreamRun) -> None:
-    """Add each micro-batch's orders to the streamed mart, after the dictionary members they use.
+    """Give each micro-batch's orders their ids, after adding the dictionary members they use.
 
     A batch adds one row for each of its order ids and replaces its own rows when it is replayed.
     """
@@ -299,13 +299,64 @@ def run_mart(run: StreamRun) -> None:
     _start(run.raw(), run, "mart", handle)
 
 
+def changed_orders(streamed: DataFrame, since: int, upto: int) -> DataFrame:
+    """Order ids whose row differs after batch `upto` from that after batch `since`: `order_id`, `before`, `now`."""
+    row = F.struct(*[c for c in MART_ROWS.fieldNames() if c != "order_id"])
+    touched = streamed.where(F.col("batch_id").between(since + 1, upto)).select("order_id").distinct()
+    versions = streamed.where(F.col("batch_id") <= upto).join(touched, "order_id", "left_semi")
+    both = versions.groupBy("order_id").agg(F.min(F.when(F.col("batch_id") <= since, row)).alias("before"), F.min(row).alias("now"))
+    return both.where(~F.col("before").eqNullSafe(F.col("now")))
+
+
+def move_into_mart(run: StreamRun, since: int, upto: int, prepared: bool) -> None:
+    """Put the orders of the batches after `since`, up to `upto`, into the months of `mart_orders` that they touch."""
+    wh = run.warehouse
+    changes = changed_orders(sinks.read_batches(wh.spark, run.sink("mart_stream"), MART_ROWS), since, upto).persist()
+    try:
+        dates = F.explode(F.array("before.order_date", "now.order_date")).alias("order_date")
+        months = [r["m"] for r in changes.select(dates).select(F.trunc("order_date", "month").alias("m")).distinct().collect() if r["m"]]
+        if months and not prepared:
+            rows = wh.read("mart_orders", months=months).select(*schemas.MART_COLUMNS)
+            replaced = changes.where("before IS NOT NULL").select("order_id", "before.*").select(*schemas.MART_COLUMNS)
+            if not replaced.isEmpty():
+                rows = rows.exceptAll(replaced)  # one row for each, whatever else has its values
+            rows = rows.unionByName(changes.select("order_id", "now.*").select(*schemas.MART_COLUMNS))
+            rows.withColumn("upto", F.lit(upto).cast("long")).write.mode("overwrite").parquet(run.sink("mart_stream_months"))
+        if months:
+            wh.replace_months("mart_orders", wh.spark.read.parquet(run.sink("mart_stream_months")).drop("upto"), months)
+        sinks.write_batch(wh.spark.createDataFrame([(len(months),)], "months int"), run.sink("mart_stream_loaded"), upto)
+    finally:
+        changes.unpersist()
+
+
+def add_streamed_orders(run: StreamRun) -> None:
+    """Bring `mart_orders` up to date with the streamed orders that it doesn't hold yet.
+
+    The months' new contents are written aside first.  Where a run stopped after that, the next one moves the
+    same contents into place again, so no order is lost or repeated.  Other jobs must not write these months
+    between such a stop and the next run.
+    """
+    spark = run.warehouse.spark
+    newest = lambda name: sinks.read_batches(spark, run.sink(name), T.StructType()).agg(F.max("batch_id")).first()[0]
+    loaded = newest("mart_stream_loaded")
+    loaded = -1 if loaded is None else loaded
+    months = run.sink("mart_stream_months")
+    prepared = spark.read.parquet(months).agg(F.max("upto")).first()[0] if is_written(spark, months) else None
+    for upto in (prepared, newest("mart_stream")):
+        if upto is not None and upto > loaded:
+            move_into_mart(run, loaded, upto, upto == prepared)
+            loaded = upto
+
+
 def stream_refresh_mart(spark: SparkSession, source_dir: str, warehouse=None, stream_input=None) -> DataFrame:
-    """Keep a mart current from the raw stream; returns its row of each order id.
+    """Keep the mart current from the raw stream; returns the row of each order id that the stream put into it.
 
-    Of an order's valid rows the one with the lowest ingest_seq counts, whenever it arrives.
+    Of an order's valid rows the one with the lowest ingest_seq counts, whenever it arrives; it replaces the one
+    that the stream put there before.  Rows that the mart got otherwise stay, also those of the same order.
     """
     run = _run(spark, source_dir, warehouse, "stream_refresh_mart", stream_input)
     run_mart(run)
+    add_streamed_orders(run)
     return lowest_seq(sinks.read_batches(spark, run.sink("mart_stream"), MART_ROWS), MART_ROWS.fieldNames()).select(*schemas.MART_COLUMNS)
 
 

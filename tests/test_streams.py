@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import raw_frame, raw_row
+from helpers import clean_row, raw_frame, raw_row, write_source
 from ordermart import schemas
 from ordermart.operators import cleanse
+from ordermart.plans import mart
 from ordermart.sources.tables import Warehouse
 from ordermart.streaming import jobs
 
@@ -116,6 +118,36 @@ def test_streamed_mart_takes_an_earlier_row_that_arrives_later(spark, folder):
     assert [(r["order_id"], str(r["price"]), r["product_name_id"]) for r in rows] == [(1, "7.00", 2)]
 
 
+def test_streamed_orders_stand_in_the_mart_once(spark, folder, monkeypatch):
+    day = lambda month: dt.date(2024, month, 15)
+    old = [(*clean_row(1, day(3), price="5.00"), 1, 1, 1, 1, 1), (*clean_row(8, day(5)), 1, 1, 1, 1, 1)]
+    source = write_source(spark, f"{folder}/src", mart_orders=spark.createDataFrame(old, schemas.MART_ORDERS))
+    run = jobs.StreamRun(Warehouse(spark, f"{folder}/wh", source), f"{folder}/in/*", None, 1)
+    shown = lambda: sorted((r["order_id"], r["order_date"].month, str(r["price"])) for r in mart.mart_view(spark, source, warehouse=f"{folder}/wh").collect())
+    _drop(spark, folder, "a", [raw_row(5, order_id="ORD000001", price="5.00"), raw_row(6, order_date="2024-04-15")])
+    jobs.stream_refresh_mart(spark, None, stream_input=run)
+    first = [(1, 3, "5.00"), (1, 3, "5.00"), (6, 4, "10.50"), (8, 5, "10.50")]
+    assert shown() == first
+    jobs.stream_refresh_mart(spark, None, stream_input=run)
+    assert shown() == first
+
+    # stopped after the months were replaced, before that was noted
+    replace = Warehouse.replace_months
+
+    def stop(*args):
+        replace(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Warehouse, "replace_months", stop)
+    _drop(spark, folder, "b", [raw_row(2, order_id="ORD000001", price="7.00"), raw_row(3, order_id="ORD000006", order_date="2024-06-15")])
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.stream_refresh_mart(spark, None, stream_input=run)
+    monkeypatch.setattr(Warehouse, "replace_months", replace)
+    _drop(spark, folder, "c", [raw_row(7)])
+    jobs.stream_refresh_mart(spark, None, stream_input=run)
+    assert shown() == [(1, 3, "5.00"), (1, 3, "7.00"), (6, 6, "10.50"), (7, 3, "10.50"), (8, 5, "10.50")]
+
+
 def test_sessions_do_not_depend_on_files_or_restarts(spark, folder):
     rng = random.Random(4)
     t0, clock, rows = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc), 0.0, []
