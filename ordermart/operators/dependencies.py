@@ -20,31 +20,43 @@ SKETCH_BITS = 12
 # Five standard errors of such a sketch.
 SKETCH_ERROR = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
-Rule = tuple[tuple[str, ...], str]
+# Columns are known by their places in the table.
+Rule = tuple[tuple[int, ...], int]
 
 
-def _combined(columns: tuple[str, ...]) -> Column:
-    return F.xxhash64(*columns)
+def for_each(values: DataFrame, choices: list[tuple[int, ...]]) -> DataFrame:
+    """Every row once for each of `choices`: its number there as `choice`, and its places in `values` as `at`.
+
+    The choices are one constant and values are looked up by place, so that hundreds of them stay one short
+    compiled loop.
+    """
+    each = values.select("values", F.explode(F.lit([[n, *places] for n, places in enumerate(choices)])).alias("at"))
+    return each.withColumn("choice", F.get("at", F.lit(0)))
+
+
+def _value(number: int) -> Column:
+    """The value at a choice's `number`th place, from 1; NULL, which a hash passes over, if it has fewer."""
+    return F.get("values", F.get("at", F.lit(number)))
 
 
-def distinct_estimates(values: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], float]:
-    """About how many combinations each set of columns has."""
+def distinct_estimates(values: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], float]:
+    """About how many combinations each set of up to three columns has."""
     if not sets:
         return {}
-    each = F.explode(F.array(*[F.struct(F.lit(i).alias("set"), _combined(columns).alias("value")) for i, columns in enumerate(sets)])).alias("s")
-    counts = values.select(each).groupBy("s.set").agg(F.hll_sketch_estimate(F.hll_sketch_agg("s.value", SKETCH_BITS)).alias("n"))
-    return {sets[row["set"]]: float(row["n"]) for row in counts.collect()}  # one row for each set
+    each = for_each(values, sets).select("choice", F.xxhash64(_value(1), _value(2), _value(3)).alias("value"))
+    counts = each.groupBy("choice").agg(F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("n"))
+    return {sets[row["choice"]]: float(row["n"]) for row in counts.collect()}  # one row for each set
 
 
 def exceptions(values: DataFrame, tried: list[Rule]) -> dict[Rule, tuple[int, int]]:
     """The exact number of groups and exceptions of each rule."""
     if not tried:
         return {}
-    each = F.explode(F.array(*[F.struct(F.lit(i).alias("rule"), _combined(by).alias("by"), F.col(of).alias("of")) for i, (by, of) in enumerate(tried)])).alias("r")
-    pairs = values.select(each).groupBy("r.rule", "r.by", "r.of").agg(F.count("*").alias("n"))
-    groups = pairs.groupBy("rule", "by").agg((F.sum("n") - F.max("n")).alias("n"))
-    found = groups.groupBy("rule").agg(F.count("*").alias("groups"), F.sum("n").alias("n"))
-    return {tried[row["rule"]]: (row["groups"], row["n"]) for row in found.collect()}  # one row for each rule
+    each = for_each(values, [(of, *by) for by, of in tried]).select("choice", F.xxhash64(_value(2), _value(3)).alias("by"), _value(1).alias("of"))
+    pairs = each.groupBy("choice", "by", "of").agg(F.count("*").alias("n"))
+    groups = pairs.groupBy("choice", "by").agg((F.sum("n") - F.max("n")).alias("n"))
+    found = groups.groupBy("choice").agg(F.count("*").alias("groups"), F.sum("n").alias("n"))
+    return {tried[row["choice"]]: (row["groups"], row["n"]) for row in found.collect()}  # one row for each rule
 
 
 def near_dependencies(table: DataFrame, max_share: float = 0.05) -> DataFrame:
@@ -55,9 +67,10 @@ def near_dependencies(table: DataFrame, max_share: float = 0.05) -> DataFrame:
     """
     spark = table.sparkSession
     ensure_checkpoint_dir(spark)
-    columns = table.columns
+    columns = range(len(table.columns))
     # whole values as 64-bit hashes, so that all columns are of one type
-    values = table.select(*[F.when(F.col(c).isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(c)).alias(c) for c in columns]).checkpoint()
+    hashed = [F.when(F.col(c).isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(c)) for c in table.columns]
+    values = table.select(F.array(*hashed).alias("values")).checkpoint()
     rows = values.count()
     allowed = int(Fraction(str(max_share)) * rows)
     holds: dict[Rule, tuple[int, int]] = {}
@@ -68,5 +81,6 @@ def near_dependencies(table: DataFrame, max_share: float = 0.05) -> DataFrame:
         fewest = lambda rule: distinct[whole(rule)] * (1 - SKETCH_ERROR) - distinct[rule[0]] * (1 + SKETCH_ERROR)
         counted = exceptions(values, [rule for rule in tried if rows and fewest(rule) <= allowed])
         holds |= {rule: figures for rule, figures in counted.items() if figures[1] <= allowed}
-    found = [(", ".join(by), of, *figures) for (by, of), figures in holds.items()]
+    name = table.columns.__getitem__
+    found = [(", ".join(map(name, by)), name(of), *figures) for (by, of), figures in holds.items()]
     return spark.createDataFrame(found, "determinant string, dependent string, group_count bigint, exceptions bigint")
