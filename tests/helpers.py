@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import glob
 import io
+import json
+import os
+import subprocess
+import sys
 from decimal import Decimal
 
 from ordermart import schemas
@@ -56,3 +61,19 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(buf):
         df.explain("formatted")
     return buf.getvalue()
+
+
+def exchanged_rows(folder: str, job: str) -> int:
+    """Rows that the tasks of `job` wrote for other tasks: Python code with `spark`, run in a session of its own."""
+    os.makedirs(f"{folder}/events")
+    settings = {
+        "spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/events",
+        "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false", "spark.sql.session.timeZone": "UTC",
+        "spark.sql.shuffle.partitions": "4", "spark.ordermart.warehouse.dir": f"{folder}/warehouse",
+    }
+    start = f"from pyspark.sql import SparkSession\nspark = SparkSession.builder.master('local[4]').config(map={settings}).getOrCreate()\n"
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", f"{start}{job}\nspark.stop()"], cwd=root, check=True, timeout=300)
+    with open(glob.glob(f"{folder}/events/*")[0]) as lines:
+        ended = [event for event in map(json.loads, lines) if event["Event"] == "SparkListenerTaskEnd"]
+    return sum(event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for event in ended)

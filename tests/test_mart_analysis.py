@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import clean_row, plan_text, raw_frame, raw_row, write_source
+from helpers import clean_row, exchanged_rows, plan_text, raw_frame, raw_row, write_source
 from ordermart import schemas
 from ordermart.operators import breaks, dependencies, differences, prices, spelling
 from ordermart.plans import mart, refresh, reports, retention
@@ -190,6 +190,26 @@ def test_dependencies_equal_those_counted_for_all_columns(spark):
     assert found == expected and ("a, b", "d") in found and ("a", "c") in found
 
 
+@pytest.mark.parametrize("frequent", [1, 5, 40])
+def test_dependencies_do_not_depend_on_which_values_are_frequent(spark, monkeypatch, frequent):
+    rng = random.Random(frequent)
+    rows = [(None if i % 3 else i, rng.randrange(4), rng.choice([None, 7, i]), i // 2, rng.randrange(30)) for i in range(600)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int, e int").repartition(3)
+    expected = sorted(map(tuple, dependencies.near_dependencies(table, 0.5).collect()))
+    monkeypatch.setattr(dependencies, "FREQUENT", frequent)
+    monkeypatch.setattr(dependencies, "TASK_ROWS", 100)
+    assert len(expected) > 10 and sorted(map(tuple, dependencies.near_dependencies(table, 0.5).collect())) == expected
+
+
+def test_dependencies_send_a_row_once_for_each_column(folder):
+    job = """
+from ordermart.operators.dependencies import near_dependencies
+table = spark.range(3000).selectExpr("id AS a", "id + 1 AS b", "id + 2 AS c", "id + 3 AS d", "id + 4 AS e", "id + 5 AS f")
+assert near_dependencies(table).count() == 30
+"""
+    assert exchanged_rows(folder, job) < 7 * 3000
+
+
 def test_inactive_customers_leave_every_table(spark, folder):
     old, new = dt.date(2023, 3, 1), dt.date(2024, 3, 1)
     at = lambda day: dt.datetime(day.year, day.month, day.day, 12, tzinfo=dt.timezone.utc)
