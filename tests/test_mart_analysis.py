@@ -94,6 +94,20 @@ def test_a_copy_is_synchronised_by_the_rows_that_differ(spark, folder):
     assert dt.date(2024, 2, 1) not in copy.month_versions("mart_orders")[0]  # equal months were not written
 
 
+def test_rows_sent_to_a_copy_are_not_moved_again_to_write_them(spark, folder):
+    day, ids, size = dt.date(2024, 1, 5), (1, 1, 1, 1, 1), 10_000
+    for name, first in (("old", 0), ("new", size)):
+        write_source(spark, f"{folder}/{name}", mart_orders=mart_frame(spark, [(clean_row(first + i, day), ids) for i in range(size)]))
+    job = f"""
+from ordermart.plans.refresh import sync_copy
+from ordermart.sources.tables import Warehouse
+source, copy = [Warehouse(spark, f"{folder}/wh_{{name}}", f"{folder}/{{name}}") for name in ("new", "old")]
+assert sync_copy(source, copy).count() == {2 * size}
+"""
+    # both sides are compared, then the copy's rows meet those to remove
+    assert exchanged_rows(folder, job) < 4.5 * size
+
+
 def test_period_figures_keep_their_bounds(spark, data_root, folder):
     source = f"{data_root}/sf0.01"
     rows = read_source(spark, source, "mart_orders").where("order_date IS NOT NULL").select("customer_id", "order_date", "price").collect()
